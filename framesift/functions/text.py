@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fixed6(values: pd.Series) -> pd.Series:
     """A double as text with exactly six decimals (null stays null)."""
     return values.map(lambda v: None if v is None or pd.isna(v) else f"{v:.6f}")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fixed6_list(values: pd.Series) -> pd.Series:
     """An array of doubles as 'v1,v2,...,' with six decimals each and a trailing comma."""
     return values.map(lambda arr: None if arr is None else "".join(f"{v:.6f}," for v in arr))

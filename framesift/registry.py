@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from framesift.plans import archive_jobs, detection_jobs
+from framesift.plans import archive_jobs, detection_jobs, ingest_jobs
 
 JOBS = {
     # Frame archive, verdict cache and plate-frame search.
@@ -35,4 +35,19 @@ JOBS = {
     "overlapping_detection_pairs": detection_jobs.overlapping_detection_pairs,
     "nested_detections": detection_jobs.nested_detections,
     "postprocess_vehicle_candidates": detection_jobs.postprocess_vehicle_candidates,
+    # Uploads, bag files, recorded captures, published lists and annotation files.
+    "scan_landing_bags": ingest_jobs.scan_landing_bags,
+    "unpack_landing_bags": ingest_jobs.unpack_landing_bags,
+    "latest_uploads": ingest_jobs.latest_uploads,
+    "ingest_landing_bags": ingest_jobs.ingest_landing_bags,
+    "ingest_capture_files": ingest_jobs.ingest_capture_files,
+    "repack_archived_bags": ingest_jobs.repack_archived_bags,
+    "write_plate_frame_lists": ingest_jobs.write_plate_frame_lists,
+    "plate_frames_from_uploads": ingest_jobs.plate_frames_from_uploads,
+    "plate_frames_from_captures": ingest_jobs.plate_frames_from_captures,
+    "read_box_label_files": ingest_jobs.read_box_label_files,
+    "write_box_label_files": ingest_jobs.write_box_label_files,
+    "read_shape_files": ingest_jobs.read_shape_files,
+    "write_shape_files": ingest_jobs.write_shape_files,
+    "box_label_geometry": ingest_jobs.box_label_geometry,
 }
