@@ -23,7 +23,7 @@ INNER_SPACE = r"(?U)\s+"
 
 def read_text_files(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
     """Whole-file ``(path, text)`` rows of the text files in a folder."""
-    return (spark.read.option("wholetext", "true").option("pathGlobFilter", glob).text(folder)
+    return (spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
 
 
