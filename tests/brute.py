@@ -290,3 +290,116 @@ def write_shape_files(folder):
         out.append((image_id, line_no[image_id], body + text + ","))
         line_no[image_id] += 1
     return out
+
+
+def bright_plate(payload: bytes) -> bool:
+    """The stand-in detector: some decoded pixel equals 255."""
+    from framesift.functions.png import decode_image
+    pixels = decode_image(payload)
+    return bool(pixels is not None and pixels.size > 0 and int(pixels.max()) >= 255)
+
+
+def resolve_frames(frames: dict, snap: dict, stride=6, size=204):
+    """(video, idx) -> (verdict, origin) over unique frames {(video, idx): payload}."""
+    hashes = {k: sha1(p) for k, p in frames.items()}
+    det = {}
+
+    def d(k):
+        h = hashes[k]
+        if h not in det:
+            det[h] = bright_plate(frames[k])
+        return det[h]
+
+    def key_verdict(k):
+        h = hashes[k]
+        return snap[h] if h in snap else d(k)
+
+    out = {}
+    for (v, i), p in frames.items():
+        h = hashes[(v, i)]
+        if h in snap:
+            out[(v, i)] = (snap[h], "cache")
+        elif i % stride == 0:
+            out[(v, i)] = (d((v, i)), "detected")
+        elif any(hashes.get((v, k)) == h for k in range(i - i % size, i) if k % stride == 0):
+            out[(v, i)] = (d((v, i)), "repeat")
+        elif (v, i - i % stride) in frames:
+            out[(v, i)] = (key_verdict((v, i - i % stride)), "inherited")
+        else:
+            out[(v, i)] = (None, "missing")
+    return out
+
+
+def _archive_payloads(folder):
+    return {k: r["payload"] for k, r in unique_frames(folder).items()}
+
+
+def bridged(resolved):
+    per_video = defaultdict(list)
+    for (v, i), (verdict, _) in resolved.items():
+        if verdict:
+            per_video[v].append(i)
+    return [(v, i) for v, xs in per_video.items() for i in bridge(xs)]
+
+
+def plate_frames_cold(folder):
+    return bridged(resolve_frames(_archive_payloads(folder), {}))
+
+
+def plate_frames_warm(folder):
+    return bridged(resolve_frames(_archive_payloads(folder), snapshot(folder)))
+
+
+def resolve_frame_verdicts(folder):
+    return [(v, i, verdict, origin)
+            for (v, i), (verdict, origin) in resolve_frames(_archive_payloads(folder), snapshot(folder)).items()]
+
+
+def plate_run_summary(folder):
+    frames = _archive_payloads(folder)
+    resolved = resolve_frames(frames, snapshot(folder))
+    result = defaultdict(int)
+    for v, _ in bridged(resolved):
+        result[v] += 1
+    out = []
+    for v in {v for v, _ in frames}:
+        mine = {k: x for k, x in resolved.items() if k[0] == v}
+        n = lambda o: sum(1 for _, origin in mine.values() if origin == o)
+        pos = sum(1 for verdict, _ in mine.values() if verdict)
+        calls = len({sha1(frames[k]) for k, (_, o) in mine.items() if o == "detected"})
+        out.append((v, len(mine), n("cache"), n("detected"), n("repeat"), n("inherited"), n("missing"),
+                    pos, result[v], result[v] - pos, calls))
+    return out
+
+
+def run_detector_on_keyframes(folder):
+    cached = {r["sha1"] for r in rows(folder, "verdict_cache") if r["detector_id"] == DETECTOR_ID}
+    out = {}
+    for r in rows(folder, "archived_frames"):
+        if r["frame_idx"] % 6 == 0:
+            h = sha1(r["payload"])
+            if h not in cached:
+                c = int(bright_plate(r["payload"]))
+                out[h] = (h, c, c > 0)
+    return list(out.values())
+
+
+def _upload_frames(folder):
+    return {(v, i): p for v, i, _, p, _, _ in ingest_landing_bags(folder)}
+
+
+def plate_frames_from_uploads(folder):
+    return bridged(resolve_frames(_upload_frames(folder), snapshot(folder)))
+
+
+def plate_frames_from_captures(folder):
+    newest = {}
+    for r in rows(folder, "capture_files"):
+        name, payloads = capture_records(r["content"])
+        if payloads is None:
+            continue
+        key = (r["modification_time"], r["path"])
+        if name not in newest or key > newest[name][0]:
+            newest[name] = (key, payloads)
+    frames = {(name, i): p for name, (_, payloads) in newest.items() for i, p in enumerate(payloads)}
+    return bridged(resolve_frames(frames, snapshot(folder)))
