@@ -166,3 +166,17 @@ def resize_boxes(boxes: DataFrame, new_w, new_h) -> DataFrame:
     hw = col(new_w) / 2 if not isinstance(new_w, (int, float)) else F.lit(new_w / 2)
     hh = col(new_h) / 2 if not isinstance(new_h, (int, float)) else F.lit(new_h / 2)
     return boxes.withColumns({"x1": cx - hw, "y1": cy - hh, "x2": cx + hw, "y2": cy + hh})
+
+
+def plate_input_size(w: int, h: int, base: int = LIVE_PLATE_BASE, single_precision: bool = True,
+                     bound_max: int = MAX_PLATE_BOUND) -> tuple[int, int]:
+    """The plate-input rule of ``plan_plate_inputs`` for one region, in Python."""
+    import numpy as np
+    real = np.float32 if single_precision else float
+    long_side, short_side = max(w, h), min(w, h)
+    ratio = real(long_side / short_side)
+    side = int(float(ratio) * base)
+    bound = min(side + side % PLATE_STRIDE, bound_max)
+    factor = real(bound / short_side)
+    dims = [int(factor * real(d)) for d in (w, h)]
+    return tuple(d if d % PLATE_STRIDE == 0 else (d // PLATE_STRIDE + 1) * PLATE_STRIDE for d in dims)

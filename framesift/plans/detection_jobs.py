@@ -147,3 +147,35 @@ def postprocess_vehicle_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Vehicle-model post-processing: cut, per-class top 100, per-class NMS 0.6, best 100."""
     dets = detections(spark, base).select("image_id", "det_id", "class_id", "score", "x1", "y1", "x2", "y2")
     return ranking.postprocess_candidates(dets).select("image_id", "det_id", "class_id", "score", "rank")
+
+
+def yolo_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Stand-in YOLO network rows built from recorded detections of archived frames.
+
+    Each detection gives ``values = [cx, cy, w, h, 0, score]`` in single
+    precision, with its frame's stored size ``W, H``.
+    """
+    d = detections(spark, base)
+    values = F.array(((F.col("x1") + F.col("x2")) / 2).cast("float"), ((F.col("y1") + F.col("y2")) / 2).cast("float"),
+                     (F.col("x2") - F.col("x1")).cast("float"), (F.col("y2") - F.col("y1")).cast("float"),
+                     F.lit(0.0).cast("float"), F.col("score").cast("float"))
+    return d.join(frame_sizes(spark, base), "image_id").select("image_id", "det_id", values.alias("values"), "W", "H")
+
+
+def decode_yolo_rows(spark: SparkSession, base: str) -> DataFrame:
+    """YOLO-style rows above confidence 0.5 decoded into integer pixel boxes (no clamping)."""
+    return bx.decode_center_boxes(yolo_rows(spark, base), threshold=0.5).select(
+        "image_id", "det_id", "left", "top", "width", "height", "score")
+
+
+def yolo_plate_counts(spark: SparkSession, base: str) -> DataFrame:
+    """YOLO-path plate counts: decode, greedy suppression at IoU 0.4, count per frame."""
+    boxes = bx.decode_center_boxes(yolo_rows(spark, base), threshold=0.5).select(
+        "image_id", "det_id", "score",
+        F.col("left").alias("x1"), F.col("top").alias("y1"),
+        (F.col("left") + F.col("width")).alias("x2"), (F.col("top") + F.col("height")).alias("y2"))
+    kept = ranking.suppress_overlaps(boxes, 0.4)
+    counts = kept.groupBy("image_id").agg(F.count("*").alias("n_plates"))
+    n = F.coalesce("n_plates", F.lit(0)).cast("long")
+    return frame_ids(spark, base).join(counts, "image_id", "left").select("image_id", n.alias("n_plates"),
+                                                                         (n > 0).alias("has_plate"))

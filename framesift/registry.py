@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from framesift.plans import archive_jobs, detection_jobs, ingest_jobs
+from framesift.plans import archive_jobs, detection_jobs, image_jobs, ingest_jobs
 
 JOBS = {
     # Frame archive, verdict cache and plate-frame search.
@@ -50,4 +50,12 @@ JOBS = {
     "read_shape_files": ingest_jobs.read_shape_files,
     "write_shape_files": ingest_jobs.write_shape_files,
     "box_label_geometry": ingest_jobs.box_label_geometry,
+    "decode_yolo_rows": detection_jobs.decode_yolo_rows,
+    "yolo_plate_counts": detection_jobs.yolo_plate_counts,
+    "decode_frame_images": image_jobs.decode_frame_images,
+    "fit_frame_sizes": image_jobs.fit_frame_sizes,
+    "fit_frames": image_jobs.fit_frames,
+    "crop_vehicle_regions": image_jobs.crop_vehicle_regions,
+    "crop_label_regions": image_jobs.crop_label_regions,
+    "frame_tensors": image_jobs.frame_tensors,
 }

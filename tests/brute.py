@@ -403,3 +403,131 @@ def plate_frames_from_captures(folder):
             newest[name] = (key, payloads)
     frames = {(name, i): p for name, (_, payloads) in newest.items() for i, p in enumerate(payloads)}
     return bridged(resolve_frames(frames, snapshot(folder)))
+
+
+def _gray(payload):
+    from framesift.functions.png import decode_image, to_gray
+    pixels = decode_image(payload)
+    return None if pixels is None else to_gray(pixels)
+
+
+def decode_frame_images(folder):
+    from framesift.functions.png import image_info
+    out = {}
+    for r in rows(folder, "archived_frames"):
+        info = image_info(r["payload"])
+        if info is None:
+            out[r["image_id"]] = (r["image_id"], False, None, None, None, False)
+        else:
+            w, h, c = info
+            out[r["image_id"]] = (r["image_id"], True, w, h, 1 if c in (1, 2) else 3,
+                                  w == r["width"] and h == r["height"])
+    return list(out.values())
+
+
+def _frames_by_id(folder):
+    return {r["image_id"]: r for r in rows(folder, "archived_frames")}
+
+
+def crop_vehicle_regions(folder):
+    import numpy as np
+    frames = _frames_by_id(folder)
+    out = []
+    for d in rows(folder, "detections"):
+        s = np.float32(d["score"])
+        if d["class_id"] not in (2, 3, 4, 6, 8) or np.isnan(s) or not s > np.float32(0.3):
+            continue
+        f = frames.get(d["image_id"])
+        gray = None if f is None else _gray(f["payload"])
+        if gray is None:
+            continue
+        h, w = gray.shape
+        b = d["box"]
+        left, top = max(int(b["x1"] * w), 0), max(int(b["y1"] * h), 0)
+        right, bottom = min(int(b["x2"] * w), w - 1), min(int(b["y2"] * h), h - 1)
+        cw, ch = right - left, bottom - top
+        if cw <= 0 or ch <= 0:
+            continue
+        total = sum(int(gray[y, x]) for y in range(top, top + ch) for x in range(left, left + cw))
+        out.append((d["image_id"], d["det_id"], left, top, cw, ch, total))
+    return list(set(out))
+
+
+def crop_label_regions(folder):
+    import math
+    frames = _frames_by_id(folder)
+    out = []
+    for image_id, det, _, _, x1, y1, x2, y2 in read_box_label_files(folder):
+        f = frames.get(image_id)
+        gray = None if f is None else _gray(f["payload"])
+        if gray is None:
+            continue
+        h, w = gray.shape
+        left, top, right, bottom = math.floor(x1 * w), math.floor(y1 * h), math.ceil(x2 * w), math.ceil(y2 * h)
+        cw, ch = right - left, bottom - top
+        if cw <= 0 or ch <= 0:
+            continue
+        n_out, total = 0, 0.0
+        for y in range(top, bottom):
+            for x in range(left, right):
+                if 0 <= x < w and 0 <= y < h:
+                    total += int(gray[y, x])
+                else:
+                    n_out += 1
+                    total += 0.5
+        out.append((image_id, det, cw, ch, n_out, total))
+    return list(set(out))
+
+
+def _yolo_boxes(folder):
+    import numpy as np
+    f32 = np.float32
+    sizes = {r["image_id"]: (r["width"], r["height"]) for r in rows(folder, "archived_frames")}
+    out = []
+    for d in rows(folder, "detections"):
+        if d["image_id"] not in sizes:
+            continue
+        W, H = sizes[d["image_id"]]
+        b = d["box"]
+        vals = [f32((b["x1"] + b["x2"]) / 2), f32((b["y1"] + b["y2"]) / 2), f32(b["x2"] - b["x1"]),
+                f32(b["y2"] - b["y1"])]
+        score = f32(d["score"])
+        if np.isnan(score) or not score > f32(0.5):
+            continue
+        cx, cy = int(vals[0] * f32(W)), int(vals[1] * f32(H))
+        bw, bh = int(vals[2] * f32(W)), int(vals[3] * f32(H))
+        out.append((d["image_id"], d["det_id"], cx - int(bw / 2), cy - int(bh / 2), bw, bh, float(score)))
+    return out
+
+
+def decode_yolo_rows(folder):
+    return _yolo_boxes(folder)
+
+
+def _iou(a, b):
+    ax1, ay1, ax2, ay2 = a
+    bx1, by1, bx2, by2 = b
+    if ax2 < ax1 or ay2 < ay1 or bx2 < bx1 or by2 < by1:
+        return None
+    iw = max(min(ax2, bx2) - max(ax1, bx1), 0)
+    ih = max(min(ay2, by2) - max(ay1, by1), 0)
+    inter = iw * ih
+    union = (ax2 - ax1) * (ay2 - ay1) + (bx2 - bx1) * (by2 - by1) - inter
+    return None if union == 0 else inter / union
+
+
+def greedy_keep(boxes, threshold):
+    """boxes: [(score, det_id, corners)]; kept in score order unless IoU > threshold with a kept box."""
+    kept = []
+    for score, det, corners in sorted(boxes, key=lambda b: (-b[0], b[1])):
+        if not any((v := _iou(k, corners)) is not None and v > threshold for k in kept):
+            kept.append(corners)
+    return kept
+
+
+def yolo_plate_counts(folder):
+    per = defaultdict(list)
+    for image_id, det, left, top, w, h, score in _yolo_boxes(folder):
+        per[image_id].append((score, det, (left, top, left + w, top + h)))
+    ids = {r["image_id"] for r in rows(folder, "archived_frames")}
+    return [(i, len(greedy_keep(per[i], 0.4)), len(greedy_keep(per[i], 0.4)) > 0) for i in ids]
