@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from framesift.plans import archive_jobs, detection_jobs, image_jobs, ingest_jobs
+from framesift.plans import archive_jobs, detection_jobs, image_jobs, ingest_jobs, training_jobs
 
 JOBS = {
     # Frame archive, verdict cache and plate-frame search.
@@ -58,4 +58,7 @@ JOBS = {
     "crop_vehicle_regions": image_jobs.crop_vehicle_regions,
     "crop_label_regions": image_jobs.crop_label_regions,
     "frame_tensors": image_jobs.frame_tensors,
+    "encode_plate_targets": training_jobs.encode_plate_targets,
+    "plate_detection_loss": training_jobs.plate_detection_loss,
+    "sample_training_batches": training_jobs.sample_training_batches,
 }

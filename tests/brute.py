@@ -531,3 +531,59 @@ def yolo_plate_counts(folder):
         per[image_id].append((score, det, (left, top, left + w, top + h)))
     ids = {r["image_id"] for r in rows(folder, "archived_frames")}
     return [(i, len(greedy_keep(per[i], 0.4)), len(greedy_keep(per[i], 0.4)) > 0) for i in ids]
+
+
+def _targets(pts, dim, stride=16):
+    import math
+    import numpy as np
+    n = dim / stride
+    side = (dim + 40) / 2 / stride
+    xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+    tl, br = (min(xs), min(ys)), (max(xs), max(ys))
+    w, h = br[0] - tl[0], br[1] - tl[1]
+    out = []
+    for y in range(math.floor(max(tl[1], 0) * n), math.ceil(min(br[1], 1) * n)):
+        for x in range(math.floor(max(tl[0], 0) * n), math.ceil(min(br[0], 1) * n)):
+            cx, cy = (x + 0.5) / n, (y + 0.5) / n
+            v = _iou((tl[0], tl[1], br[0], br[1]), (cx - w / 2, cy - h / 2, cx + w / 2, cy + h / 2))
+            if v is not None and v > 0.5:
+                corners = [float(np.float32(c)) for px, py in pts
+                           for c in ((px * n - (x + 0.5)) / side, (py * n - (y + 0.5)) / side)]
+                out.append((y, x, corners))
+    return out
+
+
+def encode_plate_targets(folder):
+    return [(i, s, y, x, 1.0, c) for i, s, pts, _ in read_shape_files(folder) if len(pts) == 4
+            for y, x, c in _targets(pts, 208)]
+
+
+def plate_detection_loss(folder):
+    import math
+    first = {}
+    for i, s, pts, _ in read_shape_files(folder):
+        if len(pts) == 4 and (i not in first or s < first[i][0]):
+            first[i] = (s, pts)
+    regions = defaultdict(list)
+    for c in rows(folder, "plate_cells"):
+        if c["in_w"] == c["in_h"]:
+            regions[(c["image_id"], c["det_id"])].append(c)
+    clip = lambda p: min(max(float(p), 1e-9), 1.0)
+    out = []
+    for (i, d), cells in regions.items():
+        dim = cells[0]["in_w"]
+        tg = {(y, x): c for y, x, c in _targets(first[i][1], dim)} if i in first else {}
+        loss, npos = 0.0, 0
+        for c in cells:
+            t = tg.get((c["cell_y"], c["cell_x"]))
+            if t is None:
+                loss -= math.log(clip(c["p_bg"]))
+                continue
+            npos += 1
+            a = [float(v) for v in c["affine"]]
+            q = []
+            for u, v in ((-0.5, -0.5), (0.5, -0.5), (0.5, 0.5), (-0.5, 0.5)):
+                q += [max(a[0], 0) * u + a[1] * v + a[2], a[3] * u + max(a[4], 0) * v + a[5]]
+            loss += sum(abs(t[k] - q[k]) for k in range(8)) - math.log(clip(c["p_obj"]))
+        out.append((i, d, npos, loss))
+    return out
