@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from framesift.plans import archive_jobs, detection_jobs, image_jobs, ingest_jobs, training_jobs
+from framesift.plans import archive_jobs, detection_jobs, image_jobs, ingest_jobs, stream_jobs, training_jobs
 
 JOBS = {
     # Frame archive, verdict cache and plate-frame search.
@@ -61,4 +61,6 @@ JOBS = {
     "encode_plate_targets": training_jobs.encode_plate_targets,
     "plate_detection_loss": training_jobs.plate_detection_loss,
     "sample_training_batches": training_jobs.sample_training_batches,
+    "stream_landing_frames": stream_jobs.stream_landing_frames,
+    "stream_plate_frames": stream_jobs.stream_plate_frames,
 }

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,12 @@ def build_session(master: str = "local[*]", app_name: str = "framesift",
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
+    if master.startswith("local"):
+        # Local Python workers import the package from this checkout; on a
+        # cluster, ship it with --py-files or SparkContext.addPyFile instead.
+        here = str(Path(__file__).resolve().parents[1])
+        inherited = os.environ.get("PYTHONPATH")
+        settings.setdefault("spark.executorEnv.PYTHONPATH", here + (os.pathsep + inherited if inherited else ""))
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -587,3 +587,40 @@ def plate_detection_loss(folder):
             loss += sum(abs(t[k] - q[k]) for k in range(8)) - math.log(clip(c["p_obj"]))
         out.append((i, d, npos, loss))
     return out
+
+
+def stream_landing_frames(folder):
+    return [(p.rsplit("/", 1)[0], p.rsplit("/", 1)[0].rsplit("/", 1)[-1], i, n, h)
+            for p, i, n, h in unpack_landing_bags(folder)]
+
+
+def stream_plate_frames(folder):
+    """Records handled one at a time in (completed_at, upload_id) order, the cache growing."""
+    by_id = {r["upload_id"]: r for r in rows(folder, "uploads")}
+    records = []
+    for r in by_id.values():
+        vid = r["video_name"].strip()
+        if vid and "/" not in vid and "\\" not in vid and ".." not in vid:
+            records.append((r["completed_at"], r["upload_id"], vid, r["bag_dir"]))
+    records.sort()
+    bags = defaultdict(list)
+    for r in rows(folder, "landing_bags"):
+        up, name = r["path"].rsplit("/", 1)
+        m = BAG_NAME.match(name)
+        payloads = bag_payloads(r["content"]) if m else None
+        if payloads is not None:
+            bags[up].extend((int(m.group(1)) + k, p) for k, p in enumerate(payloads))
+    cache = dict(snapshot(folder))
+    latest = {}
+    for _, uid, vid, bag_dir in records:
+        frames = {}
+        for i, p in bags[bag_dir]:
+            k = (vid, i)
+            if k not in frames or sha1(p) < sha1(frames[k]):
+                frames[k] = p
+        resolved = resolve_frames(frames, cache)
+        for (v, i), p in frames.items():
+            if i % 6 == 0 and sha1(p) not in cache:
+                cache[sha1(p)] = bright_plate(p)
+        latest[vid] = bridged(resolved)
+    return [row for rows_ in latest.values() for row in rows_]
