@@ -58,6 +58,8 @@ JOBS = {
     "crop_vehicle_regions": image_jobs.crop_vehicle_regions,
     "crop_label_regions": image_jobs.crop_label_regions,
     "frame_tensors": image_jobs.frame_tensors,
+    "contour_boxes": image_jobs.contour_boxes,
+    "detect_edges": image_jobs.detect_edges,
     "encode_plate_targets": training_jobs.encode_plate_targets,
     "plate_detection_loss": training_jobs.plate_detection_loss,
     "sample_training_batches": training_jobs.sample_training_batches,

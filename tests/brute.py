@@ -624,3 +624,28 @@ def stream_plate_frames(folder):
                 cache[sha1(p)] = bright_plate(p)
         latest[vid] = bridged(resolved)
     return [row for rows_ in latest.values() for row in rows_]
+
+
+def contour_boxes(folder):
+    from framesift.operators.edges import contour_points
+    out = set()
+    for r in rows(folder, "archived_frames"):
+        gray = _gray(r["payload"])
+        if gray is None:
+            continue
+        cid, xs, ys = contour_points(gray)
+        for c in set(cid.tolist()):
+            sel = cid == c
+            x, y = xs[sel], ys[sel]
+            w, h = int(x.max() - x.min()), int(y.max() - y.min())
+            if sel.sum() >= 4 and w > 25 and h > 15:
+                out.add((r["image_id"], c, int(sel.sum()), int(x.min()), int(y.min()), w, h))
+    return list(out)
+
+
+def detect_edges(folder):
+    counts = defaultdict(int)
+    for box in contour_boxes(folder):
+        counts[box[0]] += 1
+    ids = {r["image_id"] for r in rows(folder, "archived_frames")}
+    return [(i, counts[i], counts[i] > 0) for i in ids]
