@@ -49,6 +49,19 @@ def _f32_product(frac, size) -> F.Column:
     return (col(frac).cast("float") * col(size).cast("float")).cast("int")
 
 
+def pixel_box_columns(x1, y1, x2, y2, width, height, clamp: bool = True) -> dict:
+    """``left, top, right, bottom, width, height`` expressions for one box (usable in lambdas)."""
+    left, top = _f32_product(x1, width), _f32_product(y1, height)
+    right, bottom = _f32_product(x2, width), _f32_product(y2, height)
+    if clamp:
+        left = F.greatest(left, F.lit(0))
+        top = F.greatest(top, F.lit(0))
+        right = F.least(right, col(width) - 1)
+        bottom = F.least(bottom, col(height) - 1)
+    return {"left": left, "top": top, "right": right, "bottom": bottom,
+            "width": right - left, "height": bottom - top}
+
+
 def to_pixel_boxes(dets: DataFrame, width: str = "W", height: str = "H", clamp: bool = True) -> DataFrame:
     """Scale fractional corners by the frame size and truncate.
 
@@ -56,26 +69,19 @@ def to_pixel_boxes(dets: DataFrame, width: str = "W", height: str = "H", clamp:
     bottom to H - 1.  ``width = right - left`` and ``height = bottom - top``
     may be zero or negative.
     """
-    left = _f32_product("x1", width)
-    top = _f32_product("y1", height)
-    right = _f32_product("x2", width)
-    bottom = _f32_product("y2", height)
-    if clamp:
-        left = F.greatest(left, F.lit(0))
-        top = F.greatest(top, F.lit(0))
-        right = F.least(right, F.col(width) - 1)
-        bottom = F.least(bottom, F.col(height) - 1)
-    out = dets.withColumns({"left": left, "top": top, "right": right, "bottom": bottom})
-    return out.withColumns({"width": F.col("right") - F.col("left"),
-                            "height": F.col("bottom") - F.col("top")})
+    return dets.withColumns(pixel_box_columns("x1", "y1", "x2", "y2", width, height, clamp))
+
+
+def aspect_ok(width, height, max_ratio: float = MAX_ASPECT) -> F.Column:
+    """Non-empty region whose long side / short side (single precision) is at most ``max_ratio``."""
+    w, h = col(width), col(height)
+    ratio = F.try_divide(F.greatest(w, h).cast("double"), F.least(w, h).cast("double")).cast("float")
+    return (w > 0) & (h > 0) & (ratio <= F.lit(max_ratio))
 
 
 def filter_aspect(rois: DataFrame, max_ratio: float = MAX_ASPECT) -> DataFrame:
     """Keep non-empty regions whose long side / short side (single precision) is at most ``max_ratio``."""
-    long_side = F.greatest("width", "height")
-    short_side = F.least("width", "height")
-    ratio = F.try_divide(long_side.cast("double"), short_side.cast("double")).cast("float")
-    return rois.filter((F.col("width") > 0) & (F.col("height") > 0) & (ratio <= F.lit(max_ratio)))
+    return rois.filter(aspect_ok("width", "height", max_ratio))
 
 
 def plan_plate_inputs(rois: DataFrame, base: int = LIVE_PLATE_BASE, single_precision: bool = True,
@@ -88,8 +94,15 @@ def plan_plate_inputs(rois: DataFrame, base: int = LIVE_PLATE_BASE, single_preci
     live detector holds ratio, factor and the products in single precision;
     the library path uses double throughout.
     """
-    w = F.col("width")
-    h = F.col("height")
+    in_w, in_h = plate_input_columns("width", "height", base, single_precision, bound_max)
+    return rois.withColumns({"in_w": in_w, "in_h": in_h})
+
+
+def plate_input_columns(width, height, base: int = LIVE_PLATE_BASE, single_precision: bool = True,
+                        bound_max: int = MAX_PLATE_BOUND):
+    """``(in_w, in_h)`` expressions of the plate-input rule for one region (usable in lambdas)."""
+    w = col(width)
+    h = col(height)
     long_side = F.greatest(w, h).cast("double")
     short_side = F.least(w, h).cast("double")
     ratio = long_side / short_side
@@ -105,7 +118,7 @@ def plan_plate_inputs(rois: DataFrame, base: int = LIVE_PLATE_BASE, single_preci
     else:
         in_w = (factor * w.cast("double")).cast("int")
         in_h = (factor * h.cast("double")).cast("int")
-    return rois.withColumns({"in_w": ceil_to(in_w, PLATE_STRIDE), "in_h": ceil_to(in_h, PLATE_STRIDE)})
+    return ceil_to(in_w, PLATE_STRIDE), ceil_to(in_h, PLATE_STRIDE)
 
 
 def decode_center_boxes(rows: DataFrame, threshold: float = 0.5, width: str = "W", height: str = "H") -> DataFrame:

@@ -60,6 +60,8 @@ JOBS = {
     "frame_tensors": image_jobs.frame_tensors,
     "contour_boxes": image_jobs.contour_boxes,
     "detect_edges": image_jobs.detect_edges,
+    "annotate_frames": image_jobs.annotate_frames,
+    "detect_plates_with_models": image_jobs.detect_plates_with_models,
     "encode_plate_targets": training_jobs.encode_plate_targets,
     "plate_detection_loss": training_jobs.plate_detection_loss,
     "sample_training_batches": training_jobs.sample_training_batches,
