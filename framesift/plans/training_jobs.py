@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framesift.operators import training
+from framesift.operators import augment, training
 from framesift.sources import labels
 from framesift.sources.tables import read_table
 
@@ -38,3 +38,19 @@ def sample_training_batches(spark: SparkSession, base: str, n_batches: int = 10,
     """``n_batches`` batches of ``size`` labelled images drawn uniformly with replacement."""
     samples = _shapes(spark, base).filter(F.size("pts") == 4).select("image_id")
     return training.sample_batches(samples, n_batches, size, seed)
+
+
+def _labelled_frames(spark: SparkSession, base: str) -> DataFrame:
+    """Frames with their 4-point plate outlines; copies of a frame collapse first."""
+    frames = read_table(spark, base, "archived_frames").select("image_id", "payload").dropDuplicates(["image_id"])
+    return frames.join(augment.quads_per_image(_shapes(spark, base)), "image_id")
+
+
+def warp_training_samples(spark: SparkSession, base: str) -> DataFrame:
+    """Every labelled plate warped onto a centred rectangle of a 208 x 208 canvas with a 3-D rotation."""
+    return augment.warp_samples(_labelled_frames(spark, base))
+
+
+def augment_training_samples(spark: SparkSession, base: str, copies: int = 4, seed: int = BATCH_SEED) -> DataFrame:
+    """Four seeded augmented copies of every labelled plate."""
+    return augment.augment_samples(_labelled_frames(spark, base), copies, seed)

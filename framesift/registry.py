@@ -65,6 +65,8 @@ JOBS = {
     "encode_plate_targets": training_jobs.encode_plate_targets,
     "plate_detection_loss": training_jobs.plate_detection_loss,
     "sample_training_batches": training_jobs.sample_training_batches,
+    "warp_training_samples": training_jobs.warp_training_samples,
+    "augment_training_samples": training_jobs.augment_training_samples,
     "stream_landing_frames": stream_jobs.stream_landing_frames,
     "stream_plate_frames": stream_jobs.stream_plate_frames,
 }
