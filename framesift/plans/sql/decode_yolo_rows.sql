@@ -6,7 +6,7 @@ rows AS (
          CAST(d.box.x2 - d.box.x1 AS FLOAT) AS bw, CAST(d.box.y2 - d.box.y1 AS FLOAT) AS bh,
          CAST(d.score AS FLOAT) AS score
   FROM detections d JOIN frames f ON f.image_id = d.image_id
-  WHERE d.score > CAST(0.5 AS FLOAT) AND NOT isnan(d.score)),
+  WHERE d.score > CAST(0.5 AS FLOAT) AND CAST(d.score AS VARCHAR) NOT LIKE '%nan'),
 px AS (
   SELECT image_id, det_id, score,
          CAST(trunc(cx * CAST(W AS FLOAT)) AS INTEGER) AS center_x, CAST(trunc(cy * CAST(H AS FLOAT)) AS INTEGER) AS center_y,
