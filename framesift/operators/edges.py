@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framesift.functions.joins import spread_for_cpu
 from framesift.functions.png import decode_image, to_gray
 
 # Bilateral filter: neighbourhood diameter, colour and space sigmas.
@@ -34,20 +35,24 @@ POINTS_SCHEMA = "image_id long, row_id long, contour_id int, x int, y int"
 
 
 def bilateral(gray: np.ndarray, diameter: int = 11, sigma_color: float = 17.0, sigma_space: float = 17.0) -> np.ndarray:
-    """Edge-preserving smoothing over a disc of ``diameter`` pixels."""
+    """Edge-preserving smoothing of a uint8 image over a disc of ``diameter`` pixels.
+
+    Range weights come from a 256-entry table of gray-level differences.
+    """
     r = diameter // 2
-    img = gray.astype(np.float32)
+    img = gray.astype(np.int16)
     pad = np.pad(img, r, mode="reflect") if min(img.shape) > r else np.pad(img, r, mode="edge")
     h, w = img.shape
-    num = np.zeros_like(img)
-    den = np.zeros_like(img)
+    range_lut = np.exp(-(np.arange(256, dtype=np.float32) ** 2) / (2 * sigma_color ** 2)).astype(np.float32)
+    num = np.zeros((h, w), np.float32)
+    den = np.zeros((h, w), np.float32)
     for dy in range(-r, r + 1):
         for dx in range(-r, r + 1):
             d2 = dx * dx + dy * dy
             if d2 > r * r:
                 continue
             shifted = pad[r + dy:r + dy + h, r + dx:r + dx + w]
-            wgt = np.exp(-d2 / (2 * sigma_space ** 2)) * np.exp(-((shifted - img) ** 2) / (2 * sigma_color ** 2))
+            wgt = range_lut[np.abs(shifted - img)] * np.float32(np.exp(-d2 / (2 * sigma_space ** 2)))
             num += wgt * shifted
             den += wgt
     return np.clip(np.rint(num / den), 0, 255).astype(np.uint8)
@@ -133,7 +138,7 @@ def edge_points(frames: DataFrame) -> DataFrame:
                 [pa.array(cat(out_id, np.int64)), pa.array(cat(out_r, np.int64)), pa.array(cat(out_c, np.int32)),
                  pa.array(cat(out_x, np.int32)), pa.array(cat(out_y, np.int32))],
                 names=["image_id", "row_id", "contour_id", "x", "y"])
-    rows = frames.select("image_id", F.monotonically_increasing_id().alias("row_id"), "payload")
+    rows = spread_for_cpu(frames.select("image_id", F.monotonically_increasing_id().alias("row_id"), "payload"))
     return rows.mapInArrow(run, POINTS_SCHEMA)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framesift.functions.columns import VEHICLE_CLASSES, score_above
+from framesift.functions.joins import spread_for_cpu
 from framesift.functions.png import decode_image
 from framesift.operators import boxes as bx
 from framesift.operators.images import to_tensor
@@ -109,7 +110,7 @@ def run_vehicle_model(frames: DataFrame, model, batch_size: int = 16) -> DataFra
                 ("vehicles", pa.list_(pa.struct([("det_id", pa.int32()), ("class_id", pa.int32()),
                                                  ("score", pa.float32()), ("x1", pa.float64()), ("y1", pa.float64()),
                                                  ("x2", pa.float64()), ("y2", pa.float64())])))]))
-    return frames.select("image_id", "payload").mapInArrow(
+    return spread_for_cpu(frames.select("image_id", "payload")).mapInArrow(
         run, f"image_id long, payload binary, W int, H int, vehicles {VEHICLE_ROWS}")
 
 
