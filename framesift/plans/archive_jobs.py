@@ -156,3 +156,38 @@ def upsert_verdict_cache(spark: SparkSession, base: str) -> DataFrame:
 def import_cache_markers(spark: SparkSession, base: str) -> DataFrame:
     """The old marker folder as verdict rows."""
     return vc.markers_to_verdicts(read_table(spark, base, "cache_markers"))
+
+
+def plate_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Contiguous runs of plate frames per video in the warm result: first, last and length.
+
+    Frames are numbered per video from per-bucket counts (no single-task sort
+    of a long video); a run is the frames whose ``frame_idx - line_no`` is
+    equal, and its bounds are partial aggregates.
+    """
+    from framesift.sources.frame_lists import numbered_lines
+    frames = plate_frames_warm(spark, base)
+    numbered = numbered_lines(frames)
+    return (numbered.groupBy("video_id", (F.col("frame_idx") - F.col("line_no")).alias("_run"))
+            .agg(F.min("frame_idx").alias("first_idx"), F.max("frame_idx").alias("last_idx"),
+                 F.count("*").alias("n_frames"))
+            .drop("_run"))
+
+
+def detector_agreement(spark: SparkSession, base: str, reference: str = DETECTOR_ID) -> DataFrame:
+    """Each other detector's current verdicts compared with the reference detector's, hash by hash.
+
+    Both snapshots hold one row per (detector, hash), so the comparison is a
+    one-to-one join on the hash; counts are partial aggregates per detector.
+    """
+    merged = vc.merge_verdicts(_cache(spark, base))
+    ref = merged.filter(F.col("detector_id") == reference).select("sha1", F.col("has_plate").alias("_ref"))
+    others = merged.filter(F.col("detector_id") != reference)
+    joined = others.join(ref, "sha1", "left")
+    shared = F.col("_ref").isNotNull()
+    return joined.groupBy("detector_id").agg(
+        F.count("*").alias("n_hashes"),
+        F.count_if(shared).alias("n_shared"),
+        F.count_if(shared & (F.col("has_plate") == F.col("_ref"))).alias("n_agree"),
+        F.count_if(shared & F.col("has_plate") & ~F.col("_ref")).alias("n_plate_only_here"),
+        F.count_if(shared & ~F.col("has_plate") & F.col("_ref")).alias("n_plate_only_reference"))

@@ -19,6 +19,8 @@ JOBS = {
     "run_detector_on_keyframes": archive_jobs.run_detector_on_keyframes,
     "upsert_verdict_cache": archive_jobs.upsert_verdict_cache,
     "import_cache_markers": archive_jobs.import_cache_markers,
+    "plate_segments": archive_jobs.plate_segments,
+    "detector_agreement": archive_jobs.detector_agreement,
     # Recorded detector output.
     "vehicle_detections": detection_jobs.vehicle_detections,
     "pixel_vehicle_boxes": detection_jobs.pixel_vehicle_boxes,

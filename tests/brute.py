@@ -649,3 +649,21 @@ def detect_edges(folder):
         counts[box[0]] += 1
     ids = {r["image_id"] for r in rows(folder, "archived_frames")}
     return [(i, counts[i], counts[i] > 0) for i in ids]
+
+
+def plate_segments(folder):
+    out = []
+    per = defaultdict(list)
+    for v, i in plate_frames_warm(folder):
+        per[v].append(i)
+    for v, xs in per.items():
+        xs.sort()
+        start = prev = xs[0]
+        for i in xs[1:] + [None]:
+            if i is not None and i == prev + 1:
+                prev = i
+                continue
+            out.append((v, start, prev, prev - start + 1))
+            if i is not None:
+                start = prev = i
+    return out

@@ -9,7 +9,7 @@ from helpers import assert_same_rows
 from framesift.registry import JOBS
 
 CASES = ["plate_frames_cold", "plate_frames_warm", "resolve_frame_verdicts", "plate_run_summary",
-         "run_detector_on_keyframes", "plate_frames_from_uploads", "plate_frames_from_captures"]
+         "run_detector_on_keyframes", "plate_frames_from_uploads", "plate_frames_from_captures", "plate_segments"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
