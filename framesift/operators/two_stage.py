@@ -176,3 +176,57 @@ def detect_two_stage(frames: DataFrame, vehicle_model, plate_model) -> DataFrame
     """
     regions = search_regions(run_vehicle_model(frames, vehicle_model))
     return run_plate_model(regions, plate_model).withColumn("has_plate", F.col("count") > 0)
+
+
+def run_model_rows(frames: DataFrame, model, preset: str) -> DataFrame:
+    """Run a single-stage model on every decodable frame: ``image_id, W, H, det_id, values``.
+
+    ``model.load()`` returns a callable taking one preset tensor and
+    returning its output rows (one array of floats per candidate).
+    """
+    def run(batches):
+        fn = model.load()
+        for batch in batches:
+            out = {"image_id": [], "W": [], "H": [], "det_id": [], "values": []}
+            for image_id, payload in zip(batch.column("image_id").to_pylist(), batch.column("payload").to_pylist()):
+                pixels = decode_image(payload)
+                if pixels is None:
+                    continue
+                for k, row in enumerate(fn(to_tensor(pixels, preset))):
+                    for key, v in (("image_id", image_id), ("W", pixels.shape[1]), ("H", pixels.shape[0]),
+                                   ("det_id", k), ("values", [float(x) for x in row])):
+                        out[key].append(v)
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+                ("image_id", pa.int64()), ("W", pa.int32()), ("H", pa.int32()), ("det_id", pa.int32()),
+                ("values", pa.list_(pa.float32()))]))
+    return spread_for_cpu(frames.select("image_id", "payload")).mapInArrow(
+        run, "image_id long, W int, H int, det_id int, values array<float>")
+
+
+def detect_single_stage(frames: DataFrame, model, preset: str = "ssd") -> DataFrame:
+    """Plate count per frame row of ``image_id, payload`` from a single-stage model.
+
+    ``ssd``: rows ``[_, class, score, x1, y1, x2, y2]``; boxes of any class
+    with score at least 0.3 are counted.  ``yolo``: rows ``[cx, cy, w, h, _,
+    score, ...]``; rows above 0.5 are decoded to pixel boxes, suppressed at
+    IoU 0.4 and counted.  Frames without a passing box count 0.
+    """
+    from framesift.operators import ranking
+    rows = run_model_rows(frames, model, preset)
+    if preset == "ssd":
+        v = F.col("values")
+        dets = rows.select("image_id", "det_id", v.getItem(1).cast("int").alias("class_id"),
+                           v.getItem(2).alias("score"), *[v.getItem(i).cast("double").alias(c)
+                                                          for i, c in zip(range(3, 7), ("x1", "y1", "x2", "y2"))])
+        kept = bx.filter_detections(dets, classes=None, inclusive=True)
+    elif preset == "yolo":
+        boxes = bx.decode_center_boxes(rows, threshold=0.5)
+        kept = ranking.suppress_overlaps(boxes.select(
+            "image_id", "det_id", "score", F.col("left").alias("x1"), F.col("top").alias("y1"),
+            (F.col("left") + F.col("width")).alias("x2"), (F.col("top") + F.col("height")).alias("y2")), 0.4)
+    else:
+        raise ValueError(f"no single-stage preset {preset!r}")
+    counts = kept.groupBy("image_id").agg(F.count("*").alias("n_plates"))
+    ids = frames.select("image_id").distinct()
+    n = F.coalesce("n_plates", F.lit(0)).cast("long")
+    return ids.join(counts, "image_id", "left").select("image_id", n.alias("n_plates"), (n > 0).alias("has_plate"))

@@ -65,3 +65,50 @@ def test_annotated_frames_show_outlines(spark):
         before = brute._gray(frames[r.image_id]["payload"])
         changed = img != before
         assert (img[changed] == 0).all()
+
+
+@pytest.mark.parametrize("preset,expected", [("ssd", 2), ("yolo", 1)])
+def test_single_stage_presets(spark, preset, expected):
+    from framesift.operators import two_stage
+
+    class _TwoBoxModel:
+        """A made-up single-stage model: two overlapping boxes and one weak box per frame."""
+
+        def __init__(self, preset):
+            self.preset = preset
+
+        def load(self):
+            preset = self.preset
+
+            def run(tensor):
+                if preset == "ssd":
+                    return np.array([[0, 1, 0.9, 0.1, 0.1, 0.4, 0.3], [0, 2, 0.3, 0.5, 0.5, 0.9, 0.7],
+                                     [0, 1, 0.2, 0.0, 0.0, 1.0, 1.0]], np.float32)
+                return np.array([[0.3, 0.3, 0.2, 0.1, 0, 0.9], [0.31, 0.3, 0.2, 0.1, 0, 0.8],
+                                 [0.7, 0.7, 0.2, 0.1, 0, 0.4]], np.float32)
+            return run
+
+    # Made-up frames: one decodable, one not.
+    frames = spark.createDataFrame([(1, png_gray(np.full((90, 160), 30, np.uint8))), (2, b"junk")],
+                                   "image_id long, payload binary")
+    got = {r.image_id: r for r in two_stage.detect_single_stage(frames, _TwoBoxModel(preset), preset).collect()}
+    assert got[1].n_plates == expected and got[1].has_plate
+    assert got[2].n_plates == 0 and not got[2].has_plate
+
+
+def test_read_images_keeps_bad_files_and_skips_others(spark, tmp_path):
+    from framesift.sources.images import read_images
+    folder = tmp_path / "imgs"
+    folder.mkdir()
+    (folder / "a.png").write_bytes(png_gray(np.full((9, 16), 200, np.uint8)))
+    (folder / "B.PNG").write_bytes(png_gray(np.full((4, 5), 7, np.uint8)))
+    (folder / "broken.jpg").write_bytes(b"not an image")  # made up for the test: a damaged file
+    (folder / "notes.txt").write_text("skip me")
+    sub = folder / "nested"
+    sub.mkdir()
+    (sub / "c.png").write_bytes(png_gray(np.full((3, 3), 1, np.uint8)))
+    rows = {r.origin.rsplit("/", 1)[-1]: r for r in read_images(spark, str(folder)).collect()}
+    assert set(rows) == {"a.png", "B.PNG", "broken.jpg"}
+    assert (rows["a.png"].height, rows["a.png"].width) == (9, 16) and rows["broken.jpg"].height == -1
+    assert set(r.origin.rsplit("/", 1)[-1] for r in read_images(spark, str(folder), drop_invalid=True).collect()) == {
+        "a.png", "B.PNG"}
