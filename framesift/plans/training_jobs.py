@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framesift.operators import augment, training
+from framesift.operators import augment, trainer, training
+from framesift.session import checkpoint_dir, scratch_path
 from framesift.sources import labels
 from framesift.sources.tables import read_table
 
@@ -54,3 +55,19 @@ def warp_training_samples(spark: SparkSession, base: str) -> DataFrame:
 def augment_training_samples(spark: SparkSession, base: str, copies: int = 4, seed: int = BATCH_SEED) -> DataFrame:
     """Four seeded augmented copies of every labelled plate."""
     return augment.augment_samples(_labelled_frames(spark, base), copies, seed)
+
+
+def train_plate_detector(spark: SparkSession, base: str, steps: int = 10, copies: int = 2,
+                         seed: int = BATCH_SEED) -> DataFrame:
+    """Train the plate-corner model on augmented labelled frames; returns and stores the weights.
+
+    The augmented samples and their targets are checkpointed once; each
+    training step is then one distributed pass over them.
+    """
+    checkpoint_dir(spark)
+    samples = augment.augment_samples(_labelled_frames(spark, base), copies, seed).checkpoint(eager=True)
+    targets = training.encode_targets(samples.select("image_id", "shape_id", "copy", "pts"))
+    table = trainer.training_table(samples, targets).checkpoint(eager=True)
+    model = trainer.model_table(spark, trainer.train(table, steps))
+    model.write.parquet(scratch_path(spark, "plate-model"))
+    return model

@@ -69,6 +69,7 @@ JOBS = {
     "sample_training_batches": training_jobs.sample_training_batches,
     "warp_training_samples": training_jobs.warp_training_samples,
     "augment_training_samples": training_jobs.augment_training_samples,
+    "train_plate_detector": training_jobs.train_plate_detector,
     "stream_landing_frames": stream_jobs.stream_landing_frames,
     "stream_plate_frames": stream_jobs.stream_plate_frames,
 }
