@@ -299,15 +299,16 @@ def bright_plate(payload: bytes) -> bool:
     return bool(pixels is not None and pixels.size > 0 and int(pixels.max()) >= 255)
 
 
-def resolve_frames(frames: dict, snap: dict, stride=6, size=204):
+def resolve_frames(frames: dict, snap: dict, stride=6, size=204, detector=None):
     """(video, idx) -> (verdict, origin) over unique frames {(video, idx): payload}."""
+    detector = detector or bright_plate
     hashes = {k: sha1(p) for k, p in frames.items()}
     det = {}
 
     def d(k):
         h = hashes[k]
         if h not in det:
-            det[h] = bright_plate(frames[k])
+            det[h] = detector(frames[k])
         return det[h]
 
     def key_verdict(k):
