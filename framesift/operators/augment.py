@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framesift.functions.arrow import BatchBuilder
 from framesift.functions.png import decode_image
 
 SAMPLE_DIM = 208
@@ -168,22 +169,24 @@ SAMPLE_SCHEMA = ("image_id long, shape_id int, copy int, dim int, n_channels int
 
 
 def _emit(out, image_id, shape_id, copy, img, moved):
-    dim = img.shape[0]
-    pts = [{"x": float(x), "y": float(y)} for x, y in moved.T]
-    for k, v in (("image_id", image_id), ("shape_id", shape_id), ("copy", copy), ("dim", dim),
-                 ("n_channels", img.shape[2]),
-                 ("data", np.clip(np.rint(img * 255), 0, 255).astype(np.uint8).tobytes()), ("pts", pts),
-                 ("x1", float(moved[0].min())), ("y1", float(moved[1].min())),
-                 ("x2", float(moved[0].max())), ("y2", float(moved[1].max()))):
-        out[k].append(v)
+    data = np.clip(np.rint(img * 255), 0, 255).astype(np.uint8).tobytes()
+    out.append({"image_id": image_id, "shape_id": shape_id, "copy": copy, "dim": img.shape[0],
+                "n_channels": img.shape[2], "data": data,
+                "pts": [{"x": float(x), "y": float(y)} for x, y in moved.T],
+                "x1": float(moved[0].min()), "y1": float(moved[1].min()),
+                "x2": float(moved[0].max()), "y2": float(moved[1].max())}, len(data))
 
 
 def _samples(frames: DataFrame, make):
-    keys = ("image_id", "shape_id", "copy", "dim", "n_channels", "data", "pts", "x1", "y1", "x2", "y2")
+    schema = pa.schema([
+        ("image_id", pa.int64()), ("shape_id", pa.int32()), ("copy", pa.int32()), ("dim", pa.int32()),
+        ("n_channels", pa.int32()), ("data", pa.binary()),
+        ("pts", pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))),
+        ("x1", pa.float64()), ("y1", pa.float64()), ("x2", pa.float64()), ("y2", pa.float64())])
 
     def run(batches):
+        out = BatchBuilder(schema)
         for batch in batches:
-            out = {k: [] for k in keys}
             for image_id, payload, shapes in zip(batch.column("image_id").to_pylist(),
                                                  batch.column("payload").to_pylist(),
                                                  batch.column("shapes").to_pylist()):
@@ -194,11 +197,9 @@ def _samples(frames: DataFrame, make):
                     pts = np.array([[p["x"] for p in s["pts"]], [p["y"] for p in s["pts"]]], np.float64)
                     for copy, img, moved in make(image_id, s["shape_id"], pixels, pts):
                         _emit(out, image_id, s["shape_id"], copy, img, moved)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("image_id", pa.int64()), ("shape_id", pa.int32()), ("copy", pa.int32()), ("dim", pa.int32()),
-                ("n_channels", pa.int32()), ("data", pa.binary()),
-                ("pts", pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))),
-                ("x1", pa.float64()), ("y1", pa.float64()), ("x2", pa.float64()), ("y2", pa.float64())]))
+                        if out.full:
+                            yield out.take()
+        yield out.take()
     return frames.select("image_id", "payload", "shapes").mapInArrow(run, SAMPLE_SCHEMA)
 
 

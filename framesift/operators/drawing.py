@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from framesift.functions.arrow import BatchBuilder
 from framesift.functions.png import decode_image
 from framesift.operators.images import IMAGE_TABLE
 
@@ -49,9 +50,13 @@ def annotate(frames: DataFrame) -> DataFrame:
     Returns the image table (``image_id, height, width, n_channels, data``)
     plus ``n_boxes`` and ``n_shapes``; undecodable payloads are dropped.
     """
+    schema = pa.schema([("image_id", pa.int64()), ("height", pa.int32()), ("width", pa.int32()),
+                        ("n_channels", pa.int32()), ("data", pa.binary()), ("n_boxes", pa.int32()),
+                        ("n_shapes", pa.int32())])
+
     def run(batches):
+        out = BatchBuilder(schema)
         for batch in batches:
-            out = {k: [] for k in ("image_id", "height", "width", "n_channels", "data", "n_boxes", "n_shapes")}
             for image_id, payload, boxes, shapes in zip(batch.column("image_id").to_pylist(),
                                                         batch.column("payload").to_pylist(),
                                                         batch.column("boxes").to_pylist(),
@@ -65,13 +70,11 @@ def annotate(frames: DataFrame) -> DataFrame:
                     draw_rect(img, b["left"], b["top"], b["right"], b["bottom"], ink)
                 for pts in shapes or []:
                     draw_polygon(img, pts, ink)
-                for k, v in (("image_id", image_id), ("height", img.shape[0]), ("width", img.shape[1]),
-                             ("n_channels", img.shape[2]), ("data", img.tobytes()),
-                             ("n_boxes", len(boxes or [])), ("n_shapes", len(shapes or []))):
-                    out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("image_id", pa.int64()), ("height", pa.int32()), ("width", pa.int32()),
-                ("n_channels", pa.int32()), ("data", pa.binary()), ("n_boxes", pa.int32()),
-                ("n_shapes", pa.int32())]))
+                out.append({"image_id": image_id, "height": img.shape[0], "width": img.shape[1],
+                            "n_channels": img.shape[2], "data": img.tobytes(), "n_boxes": len(boxes or []),
+                            "n_shapes": len(shapes or [])}, img.nbytes)
+                if out.full:
+                    yield out.take()
+        yield out.take()
     return frames.select("image_id", "payload", "boxes", "shapes").mapInArrow(
         run, IMAGE_TABLE + ", n_boxes int, n_shapes int")
