@@ -78,3 +78,17 @@ def test_bags_round_trip(spark, tmp_path):
         want.setdefault((bags.folder_name(r.video_name), r.frame_idx // 204 * 204), []).append((r.frame_idx, r.sha1))
     want = {k: [h for _, h in sorted(v)] for k, v in want.items()}
     assert got == want
+
+
+def test_marker_folder_keeps_empty_negatives(spark, tmp_path):
+    from framesift.operators.cache import markers_to_verdicts
+    from framesift.sources.verdict_store import read_marker_listing
+    folder = tmp_path / "markers"
+    folder.mkdir()
+    # Made-up marker files: an empty (negative) and a non-empty (positive) marker, plus strays.
+    (folder / ("a" * 40)).write_bytes(b"")
+    (folder / ("b" * 40)).write_bytes(b"1")
+    (folder / ("c" * 39)).write_bytes(b"1")
+    (folder / ("." + "d" * 40 + ".crc")).write_bytes(b"crc")
+    got = markers_to_verdicts(read_marker_listing(spark, str(folder))).collect()
+    assert sorted((r.sha1, r.has_plate) for r in got) == [("a" * 40, False), ("b" * 40, True)]
