@@ -174,15 +174,15 @@ def plate_segments(spark: SparkSession, base: str) -> DataFrame:
             .drop("_run"))
 
 
-def detector_agreement(spark: SparkSession, base: str, reference: str = DETECTOR_ID) -> DataFrame:
-    """Each other detector's current verdicts compared with the reference detector's, hash by hash.
+def detector_agreement(spark: SparkSession, base: str, baseline: str = DETECTOR_ID) -> DataFrame:
+    """Each other detector's current verdicts compared with the baseline detector's, hash by hash.
 
     Both snapshots hold one row per (detector, hash), so the comparison is a
     one-to-one join on the hash; counts are partial aggregates per detector.
     """
     merged = vc.merge_verdicts(_cache(spark, base))
-    ref = merged.filter(F.col("detector_id") == reference).select("sha1", F.col("has_plate").alias("_ref"))
-    others = merged.filter(F.col("detector_id") != reference)
+    ref = merged.filter(F.col("detector_id") == baseline).select("sha1", F.col("has_plate").alias("_ref"))
+    others = merged.filter(F.col("detector_id") != baseline)
     joined = others.join(ref, "sha1", "left")
     shared = F.col("_ref").isNotNull()
     return joined.groupBy("detector_id").agg(
@@ -190,4 +190,4 @@ def detector_agreement(spark: SparkSession, base: str, reference: str = DETECTOR
         F.count_if(shared).alias("n_shared"),
         F.count_if(shared & (F.col("has_plate") == F.col("_ref"))).alias("n_agree"),
         F.count_if(shared & F.col("has_plate") & ~F.col("_ref")).alias("n_plate_only_here"),
-        F.count_if(shared & ~F.col("has_plate") & F.col("_ref")).alias("n_plate_only_reference"))
+        F.count_if(shared & ~F.col("has_plate") & F.col("_ref")).alias("n_plate_only_baseline"))

@@ -2,7 +2,7 @@
 
 Jobs that publish files or tables write them under a fresh folder of the
 session's shared checkpoint folder and return what they wrote, read back
-from storage where the contract is the written table.
+from storage where the job's result is the written table.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ SELECT s.detector_id,
        count(ref.r) AS n_shared,
        count(*) FILTER (WHERE ref.r IS NOT NULL AND s.has_plate = ref.r) AS n_agree,
        count(*) FILTER (WHERE ref.r IS NOT NULL AND s.has_plate AND NOT ref.r) AS n_plate_only_here,
-       count(*) FILTER (WHERE ref.r IS NOT NULL AND NOT s.has_plate AND ref.r) AS n_plate_only_reference
+       count(*) FILTER (WHERE ref.r IS NOT NULL AND NOT s.has_plate AND ref.r) AS n_plate_only_baseline
 FROM snap s LEFT JOIN ref USING (sha1)
 WHERE s.detector_id <> 'plate-2stage-v1'
 GROUP BY s.detector_id
