@@ -1,4 +1,4 @@
--- Every non-reference detector's current verdicts (latest run, true on a tie, valid hashes)
+-- Every non-baseline detector's current verdicts (latest run, true on a tie, valid hashes)
 -- compared hash by hash with those of 'plate-2stage-v1'.
 WITH c AS (SELECT * FROM verdict_cache WHERE regexp_full_match(sha1, '[0-9a-f]{40}')),
 latest AS (SELECT detector_id, sha1, max(run_id) AS run_id FROM c GROUP BY detector_id, sha1),
