@@ -67,11 +67,13 @@ def ingest_capture_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repack_archived_bags(spark: SparkSession, base: str) -> DataFrame:
-    """Write each archived video as bag files of 204 frames; returns the bag manifest."""
+    """Write each archived video as a new set of 204-frame bag files, make it current; returns the manifest."""
     checkpoint_dir(spark)
     frames = distinct_frames(read_table(spark, base, "archived_frames").select(
         "video_name", "frame_idx", "image_id", "payload"))
-    manifest = bags.write_bags(frames, scratch_path(spark, "bags")).checkpoint(eager=True)
+    folder = scratch_path(spark, "bags")
+    manifest = bags.write_bags(frames, folder).checkpoint(eager=True)
+    bags.publish_bag_sets(manifest, folder).count()
     return manifest.select("video_name", "frame_start", "frame_end", "n_frames", "n_bytes", "first_idx", "last_idx")
 
 

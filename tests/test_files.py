@@ -53,7 +53,8 @@ def test_shapes_round_trip_drops_small_polygons(spark, tmp_path):
 
 
 def test_bags_round_trip(spark, tmp_path):
-    """Bags written from archived frames unpack to the same frames."""
+    """Bags written from archived frames unpack to the same frames; a newer,
+    shorter set of a video replaces the older one for readers."""
     from pyspark.sql import functions as F
 
     from framesift.operators.timeline import distinct_frames
@@ -62,16 +63,20 @@ def test_bags_round_trip(spark, tmp_path):
     frames = distinct_frames(spark.read.parquet(os.path.join(base, "archived_frames.parquet"))
                              .select("video_name", "frame_idx", "image_id", "payload"))
     out = str(tmp_path / "bags")
-    manifest = bags.write_bags(frames, out).collect()
-    assert manifest
-    listing = bags.read_bag_listing(spark, out)
-    scanned = bags.scan_bags(listing)
-    back = bags.bag_frames(scanned.select("path", "video_folder", "frame_start", "content"))
+    # An older, longer set: every frame also appears 204 positions later.
+    shifted = frames.withColumn("frame_idx", F.col("frame_idx") + 204)
+    old = bags.write_bags(frames.unionByName(shifted), out).collect()
+    bags.publish_bag_sets(spark.createDataFrame(old), out).count()
+    manifest = bags.write_bags(frames, out).checkpoint(eager=True)
+    assert manifest.count() > 0
+    bags.publish_bag_sets(manifest, out).count()
+    scanned = bags.scan_bags(bags.read_current_bags(spark, out))
+    back = bags.bag_frames(scanned.select("path", "video_key", "frame_start", "content"))
     # A bag stores its frames in order without their indices, so compare each
     # bag's ordered hashes.
     got = {}
     for r in back.collect():
-        got.setdefault((r.video_folder, r.frame_start), []).append((r.frame_idx, r.sha1))
+        got.setdefault((r.video_key, r.frame_start), []).append((r.frame_idx, r.sha1))
     got = {k: [h for _, h in sorted(v)] for k, v in got.items()}
     want = {}
     for r in frames.select("video_name", "frame_idx", F.sha1("payload").alias("sha1")).collect():
