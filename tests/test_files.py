@@ -97,3 +97,21 @@ def test_marker_folder_keeps_empty_negatives(spark, tmp_path):
     (folder / ("." + "d" * 40 + ".crc")).write_bytes(b"crc")
     got = markers_to_verdicts(read_marker_listing(spark, str(folder))).collect()
     assert sorted((r.sha1, r.has_plate) for r in got) == [("a" * 40, False), ("b" * 40, True)]
+
+
+def test_capture_folder(spark, tmp_path):
+    import hashlib
+
+    from framesift.sources import captures
+    folder = tmp_path / "captures"
+    folder.mkdir()
+    frames = [b"\x89PNG-one", b"\x89PNG-two-two"]
+    # Made-up recorded uploads: a complete one and one cut inside its second record.
+    good = b"cam-1.mp4" + b"".join(str(len(f)).encode().ljust(16) + f for f in frames)
+    (folder / "a.cap").write_bytes(good)
+    (folder / "b.cap").write_bytes(good.replace(b"cam-1", b"cam-2")[:-4])
+    listing = captures.read_capture_listing(spark, str(folder))
+    got = captures.capture_frames(listing).select("video_name", "frame_idx", "sha1").collect()
+    assert sorted(map(tuple, got)) == [("cam-1.mp4", i, hashlib.sha1(f).hexdigest()) for i, f in enumerate(frames)]
+    bad = captures.rejected_captures(listing).collect()
+    assert [(r.path.rsplit("/", 1)[-1], r.reason) for r in bad] == [("b.cap", "ends inside a payload")]
