@@ -160,8 +160,14 @@ def normalize_center_boxes(chars: DataFrame, width: str = "W", height: str = "H"
     })
 
 
-def with_box_geometry(boxes: DataFrame) -> DataFrame:
-    """Adds size, centre, area and the top-right / bottom-left corners."""
+def with_box_geometry(boxes: DataFrame, resize_to=None) -> DataFrame:
+    """Adds size, centre, area and the top-right / bottom-left corners.
+
+    ``resize_to = (w, h)`` (numbers or columns) first re-sizes every box
+    about its centre.
+    """
+    if resize_to is not None:
+        boxes = resize_boxes(boxes, *resize_to)
     w = F.col("x2") - F.col("x1")
     h = F.col("y2") - F.col("y1")
     return boxes.withColumns({
@@ -193,3 +199,15 @@ def plate_input_size(w: int, h: int, base: int = LIVE_PLATE_BASE, single_precisi
     factor = real(bound / short_side)
     dims = [int(factor * real(d)) for d in (w, h)]
     return tuple(d if d % PLATE_STRIDE == 0 else (d // PLATE_STRIDE + 1) * PLATE_STRIDE for d in dims)
+
+
+def count_detections(images: DataFrame, dets: DataFrame, key: str = "image_id") -> DataFrame:
+    """Per image: ``n_detections`` and ``has_plate = n > 0``; images without rows count 0.
+
+    Detections are counted with a partial aggregate before they meet the
+    image keys, so only one row per image is joined.
+    """
+    counts = dets.groupBy(key).agg(F.count("*").alias("_n"))
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
+    return (images.select(key).distinct().join(counts, key, "left")
+            .select(key, n.alias("n_detections"), (n > 0).alias("has_plate")))

@@ -31,47 +31,71 @@ def _spread(boxes: DataFrame, key: str, grid: int) -> DataFrame:
             .withColumn("_cy", F.explode(F.sequence(_cell(lo_y, grid), _cell(hi_y, grid)))))
 
 
-def box_pairs(boxes: DataFrame, key: str = "image_id", grid: int = GRID) -> DataFrame:
-    """Ordered pairs ``(a, b)`` of distinct rows of one ``key`` whose extents overlap.
+def box_pairs(boxes: DataFrame, key: str = "image_id", grid: int = GRID, other: DataFrame | None = None) -> DataFrame:
+    """Ordered pairs ``(a, b)`` of one ``key`` whose extents overlap, touching edges included.
 
-    Columns of each side are prefixed ``a_`` and ``b_``.  Touching edges
-    count as overlap.
+    ``a`` rows come from ``boxes`` and ``b`` rows from ``other`` (default:
+    ``boxes`` itself, so a row also pairs with itself).  Columns of each side
+    are prefixed ``a_`` and ``b_``.
     """
-    cols = [c for c in boxes.columns if c != key]
-    spread = _spread(boxes, key, grid)
-    a = spread.select(key, "_cx", "_cy", *[F.col(c).alias(f"a_{c}") for c in cols + ["_lx", "_ly"]])
-    b = spread.select(key, "_cx", "_cy", *[F.col(c).alias(f"b_{c}") for c in cols + ["_lx", "_ly"]])
-    pairs = a.join(b, [key, "_cx", "_cy"])
+    other = boxes if other is None else other
+
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        cols = [c for c in df.columns if c != key]
+        spread = _spread(df, key, grid)
+        return spread.select(key, "_cx", "_cy", *[F.col(c).alias(f"{prefix}{c}") for c in cols + ["_lx", "_ly"]])
+
+    pairs = side(boxes, "a_").join(side(other, "b_"), [key, "_cx", "_cy"])
     home_x = _cell(F.greatest("a__lx", "b__lx"), grid)
     home_y = _cell(F.greatest("a__ly", "b__ly"), grid)
     pairs = pairs.filter((F.col("_cx") == home_x) & (F.col("_cy") == home_y))
     return pairs.drop("_cx", "_cy", "a__lx", "a__ly", "b__lx", "b__ly")
 
 
-def overlap_join(boxes: DataFrame, min_iou: float = 0.5, key: str = "image_id", grid: int = GRID) -> DataFrame:
-    """Pairs of boxes of one frame with ``a.det_id < b.det_id`` and IoU above ``min_iou``.
+def overlap_join(boxes: DataFrame, min_iou: float = 0.5, key: str = "image_id", grid: int = GRID,
+                 other: DataFrame | None = None) -> DataFrame:
+    """Box pairs of one frame with IoU above ``min_iou``: ``key, det_a, det_b, iou``.
 
-    Inverted boxes have no IoU and never pair, so they are left out before
-    the join.
+    Without ``other`` the boxes are paired among themselves with
+    ``det_a < det_b``; with it, every box of ``boxes`` is paired with every
+    overlapping box of ``other`` (say, detections with labels).  Inverted
+    boxes have no IoU and never pair, so they are left out before the join.
     """
-    upright = boxes.filter((F.col("x2") >= F.col("x1")) & (F.col("y2") >= F.col("y1")))
-    pairs = box_pairs(upright.select(key, "det_id", "x1", "y1", "x2", "y2"), key, grid)
-    pairs = pairs.filter(F.col("a_det_id") < F.col("b_det_id"))
+    def upright(df: DataFrame) -> DataFrame:
+        return (df.filter((F.col("x2") >= F.col("x1")) & (F.col("y2") >= F.col("y1")))
+                .select(key, "det_id", "x1", "y1", "x2", "y2"))
+    pairs = box_pairs(upright(boxes), key, grid, None if other is None else upright(other))
+    if other is None:
+        pairs = pairs.filter(F.col("a_det_id") < F.col("b_det_id"))
     score = iou("a_x1", "a_y1", "a_x2", "a_y2", "b_x1", "b_y1", "b_x2", "b_y2")
     return (pairs.withColumn("iou", score).filter(F.col("iou") > F.lit(min_iou))
             .select(key, F.col("a_det_id").alias("det_a"), F.col("b_det_id").alias("det_b"), "iou"))
 
 
-def containment_join(boxes: DataFrame, key: str = "image_id", grid: int = GRID) -> DataFrame:
-    """``(inner, outer)`` pairs of one frame where inner lies wholly inside outer, edges included.
+def containment_join(boxes: DataFrame, key: str = "image_id", grid: int = GRID, outer: DataFrame | None = None,
+                     how: str = "inner") -> DataFrame:
+    """Boxes lying wholly inside another box of the same frame, edges included.
 
+    ``how="inner"`` gives ``(inner_det_id, outer_det_id)`` pairs; ``"semi"``
+    and ``"anti"`` give the rows of ``boxes`` that lie inside some / no box
+    of ``outer`` (default: ``boxes`` itself, a box never containing itself).
     The four corner comparisons are applied as stated, inverted boxes
     included; such pairs always have overlapping extents, so the grid finds
     them all.
     """
-    pairs = box_pairs(boxes.select(key, "det_id", "x1", "y1", "x2", "y2"), key, grid)
+    same = outer is None
+    sel = lambda df: df.select(key, "det_id", "x1", "y1", "x2", "y2")
+    pairs = box_pairs(sel(boxes), key, grid, None if same else sel(outer))
     inside = ((F.col("a_x1") >= F.col("b_x1")) & (F.col("a_y1") >= F.col("b_y1"))
               & (F.col("a_x2") <= F.col("b_x2")) & (F.col("a_y2") <= F.col("b_y2")))
-    return (pairs.filter((F.col("a_det_id") != F.col("b_det_id")) & inside)
-            .select(key, F.col("a_det_id").alias("inner_det_id"), F.col("b_det_id").alias("outer_det_id"))
-            .distinct())
+    if same:
+        inside = inside & (F.col("a_det_id") != F.col("b_det_id"))
+    found = (pairs.filter(inside)
+             .select(key, F.col("a_det_id").alias("inner_det_id"), F.col("b_det_id").alias("outer_det_id"))
+             .distinct())
+    if how == "inner":
+        return found
+    if how not in ("semi", "anti"):
+        raise ValueError(f"how must be inner, semi or anti, not {how!r}")
+    inner_keys = found.select(key, F.col("inner_det_id").alias("det_id")).distinct()
+    return boxes.join(inner_keys, [key, "det_id"], "left_semi" if how == "semi" else "left_anti")

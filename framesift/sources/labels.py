@@ -91,17 +91,24 @@ def _fixed6(c):
     return fixed6(F.col(c))
 
 
-def format_box_lines(labels: DataFrame) -> DataFrame:
-    """``image_id, line_no, line``: 'class cx cy w h [prob]' with six decimals."""
+def format_box_lines(labels: DataFrame, write_probs: bool = True) -> DataFrame:
+    """``image_id, line_no, line``: 'class cx cy w h [prob]' with six decimals.
+
+    The probability is written when the label has one and ``write_probs``
+    is set.
+    """
     lines = box_label_lines(labels)
     body = F.concat_ws(" ", F.col("class_id").cast("string"), _fixed6("cx"), _fixed6("cy"), _fixed6("w"), _fixed6("h"))
+    if not write_probs:
+        return lines.select("image_id", F.col("line_no").cast("int"), body.alias("line"))
     line = F.when(F.col("score").isNull(), body).otherwise(F.concat_ws(" ", body, _fixed6("score")))
     return lines.select("image_id", F.col("line_no").cast("int"), line.alias("line"))
 
 
-def write_box_labels(labels: DataFrame, folder: str, images: DataFrame | None = None) -> DataFrame:
+def write_box_labels(labels: DataFrame, folder: str, images: DataFrame | None = None,
+                     write_probs: bool = True) -> DataFrame:
     """Write ``folder/<image_id>.txt`` per image; ``images`` (``image_id``) adds empty files."""
-    lines = format_box_lines(labels)
+    lines = format_box_lines(labels, write_probs)
     if images is not None:
         lines = lines.unionByName(images.select("image_id", F.lit(None).cast("int").alias("line_no"),
                                                 F.lit(None).cast("string").alias("line")))

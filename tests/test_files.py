@@ -115,3 +115,21 @@ def test_capture_folder(spark, tmp_path):
     assert sorted(map(tuple, got)) == [("cam-1.mp4", i, hashlib.sha1(f).hexdigest()) for i, f in enumerate(frames)]
     bad = captures.rejected_captures(listing).collect()
     assert [(r.path.rsplit("/", 1)[-1], r.reason) for r in bad] == [("b.cap", "ends inside a payload")]
+
+
+def test_box_labels_without_probabilities(spark):
+    from pyspark.sql import functions as F
+
+    from framesift.sources import labels
+    parsed = labels.read_box_labels(spark.read.parquet(os.path.join(data_dir("odd"), "box_label_files.parquet")))
+    lines = labels.format_box_lines(parsed, write_probs=False).collect()
+    assert lines and all(len(r.line.split(" ")) == 5 for r in lines)
+    assert parsed.filter(F.col("score").isNotNull()).count() > 0
+
+
+def test_geometry_resize_keeps_centres(spark):
+    from framesift.operators.boxes import with_box_geometry
+    # A made-up box, re-sized about its centre.
+    df = spark.createDataFrame([(0.1, 0.2, 0.5, 0.4)], "x1 double, y1 double, x2 double, y2 double")
+    (r,) = with_box_geometry(df, resize_to=(0.2, 0.1)).collect()
+    assert abs(r.w - 0.2) < 1e-12 and abs(r.h - 0.1) < 1e-12 and abs(r.cx - 0.3) < 1e-12 and abs(r.cy - 0.3) < 1e-12
