@@ -17,9 +17,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Frames are ~1 MB at full size: keep Arrow batches small so a batch of
-    # payloads never dominates a Python worker's memory.
+    # Frames are ~1 MB at full size: bound Arrow batches by rows and by bytes
+    # so a batch of payloads never dominates a Python worker's memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
     "spark.ui.enabled": "false",
 }
 
