@@ -18,7 +18,7 @@ from framesift.operators.verdicts import fill_gaps
 from framesift.plans.plate_frames import plate_frames, run_summary
 from framesift.session import checkpoint_dir, scratch_path
 from framesift.sources.tables import read_table
-from framesift.sources.verdict_store import append_verdicts
+from framesift.sources.verdict_store import append_verdicts, compact_verdicts
 
 DETECTOR_ID = vc.DEFAULT_DETECTOR_ID
 
@@ -144,13 +144,16 @@ def run_detector_on_keyframes(spark: SparkSession, base: str) -> DataFrame:
     return detect_pending_keyframes(_archive(spark, base), _cache(spark, base), BrightPlateDetector())
 
 
-def upsert_verdict_cache(spark: SparkSession, base: str) -> DataFrame:
-    """The stored cache merged to one current verdict per detector and hash.
-
-    The table job merges an empty batch; ``verdict_store.compact_verdicts``
-    merges real batches and publishes the result.
-    """
-    return vc.merge_verdicts(_cache(spark, base))
+def upsert_verdict_cache(spark: SparkSession, base: str, new: DataFrame | None = None,
+                         run_id: int | None = None) -> DataFrame:
+    """The stored cache merged with a batch of new verdicts (none by default) to one
+    current verdict per detector and hash, published atomically; malformed
+    hashes are written to a rejected table.  Returns the published table."""
+    out = scratch_path(spark, "verdict-cache")
+    cache = _cache(spark, base)
+    if new is not None and run_id is None:
+        run_id = vc.next_run_id(cache)
+    return compact_verdicts(spark, cache, new, run_id, f"{out}/verdicts", f"{out}/rejected")
 
 
 def import_cache_markers(spark: SparkSession, base: str) -> DataFrame:
