@@ -40,6 +40,8 @@ def plate_frames_cold(spark: SparkSession, base: str) -> DataFrame:
     """Plate frames of every archived video with no cache: detection, inheritance, bridging."""
     run = plate_frames(archive_frames_for_search(spark, base), BrightPlateDetector(), cache=None,
                        order_key="image_id")
+    # The fresh verdicts are kept for a cache, as a new run of the detector.
+    append_verdicts(run.new_verdicts, scratch_path(spark, "verdicts"), DETECTOR_ID, 1)
     return run.result.select("video_id", "frame_idx")
 
 
@@ -156,9 +158,12 @@ def upsert_verdict_cache(spark: SparkSession, base: str, new: DataFrame | None =
     return compact_verdicts(spark, cache, new, run_id, f"{out}/verdicts", f"{out}/rejected")
 
 
-def import_cache_markers(spark: SparkSession, base: str) -> DataFrame:
-    """The old marker folder as verdict rows."""
-    return vc.markers_to_verdicts(read_table(spark, base, "cache_markers"))
+def import_cache_markers(spark: SparkSession, base: str, detector_id: str = DETECTOR_ID) -> DataFrame:
+    """The old marker folder as verdict rows, appended to the verdict store under one new run."""
+    checkpoint_dir(spark)
+    verdicts = vc.markers_to_verdicts(read_table(spark, base, "cache_markers")).checkpoint(eager=True)
+    append_verdicts(verdicts, scratch_path(spark, "verdicts"), detector_id, vc.next_run_id(_cache(spark, base)))
+    return verdicts
 
 
 def plate_segments(spark: SparkSession, base: str) -> DataFrame:

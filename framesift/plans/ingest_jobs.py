@@ -33,9 +33,10 @@ def scan_landing_bags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unpack_landing_bags(spark: SparkSession, base: str) -> DataFrame:
-    """Every frame of every well-formed bag, completed upload or not."""
-    frames = bags.bag_frames(bags.scan_bags(_landing(spark, base)).select("path", "frame_start", "content"))
-    return frames.select("path", "frame_idx", "n_bytes", "sha1")
+    """Every frame of every well-formed bag, completed upload or not; rejected bags are listed."""
+    scanned = bags.scan_bags(_landing(spark, base)).select("path", "frame_start", "content")
+    bags.rejected_bags(scanned).write.parquet(scratch_path(spark, "rejected-bags"))
+    return bags.bag_frames(scanned).select("path", "frame_idx", "n_bytes", "sha1")
 
 
 def latest_uploads(spark: SparkSession, base: str) -> DataFrame:
