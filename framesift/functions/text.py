@@ -1,25 +1,28 @@
 """Fixed-decimal formatting that rounds from the exact binary value, ties to even.
 
-Spark's ``format_string`` and decimal casts start from the shortest decimal
-form of a double and round half up, which differs from exact rounding on
-some values (e.g. 0.0078125 must give 0.007812).  These Arrow-batched
-helpers use Python's exact float formatting instead.
+``format_string('%.6f')`` starts from the shortest decimal form of a double
+and rounds half up, which differs from exact rounding on some values (for
+example 0.0078125 must give 0.007812).  ``format_number`` with an explicit
+pattern uses Java's ``DecimalFormat``, which rounds half to even on the
+exact value and adds no grouping separators, so these stay JVM-side.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+SIX_DECIMALS = "0.000000"
 
-@F.pandas_udf(T.StringType())
-def fixed6(values: pd.Series) -> pd.Series:
-    """A double as text with exactly six decimals (null stays null)."""
-    return values.map(lambda v: None if v is None or pd.isna(v) else f"{v:.6f}")
 
+def fixed6(values: Column) -> Column:
+    """A double as text with exactly six decimals (null stays null; nan, inf, -inf spelled out)."""
+    return (F.when(F.isnan(values), F.lit("nan"))
+            .when(values == F.lit(float("inf")), F.lit("inf"))
+            .when(values == F.lit(float("-inf")), F.lit("-inf"))
+            .otherwise(F.call_function("format_number", values, F.lit(SIX_DECIMALS))))
 
-@F.pandas_udf(T.StringType())
-def fixed6_list(values: pd.Series) -> pd.Series:
+
+def fixed6_list(values: Column) -> Column:
     """An array of doubles as 'v1,v2,...,' with six decimals each and a trailing comma."""
-    return values.map(lambda arr: None if arr is None else "".join(f"{v:.6f}," for v in arr))
+    return F.array_join(F.transform(values, lambda v: F.concat(fixed6(v), F.lit(","))), "")

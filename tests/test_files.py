@@ -133,3 +133,21 @@ def test_geometry_resize_keeps_centres(spark):
     df = spark.createDataFrame([(0.1, 0.2, 0.5, 0.4)], "x1 double, y1 double, x2 double, y2 double")
     (r,) = with_box_geometry(df, resize_to=(0.2, 0.1)).collect()
     assert abs(r.w - 0.2) < 1e-12 and abs(r.h - 0.1) < 1e-12 and abs(r.cx - 0.3) < 1e-12 and abs(r.cy - 0.3) < 1e-12
+
+
+def test_six_decimals_round_the_exact_value(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from framesift.functions.text import fixed6, fixed6_list
+    rng = random.Random(7)
+    values = [0.0078125, 0.1234565, -0.0000001, 0.0, 0.9999995, 2.5e-7, 1.5e-6, 123456.7890125, float("nan"),
+              float("inf"), float("-inf")]
+    values += [k / 2 ** 20 for k in range(0, 4000, 3)] + [rng.uniform(-2, 2) for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", fixed6(F.col("x")).alias("s")).collect():
+        assert r.s == f"{r.x:.6f}", (r.x, r.s)
+    (row,) = spark.createDataFrame([([0.0078125, -1.5],)], "v array<double>").select(
+        fixed6_list(F.col("v")).alias("s")).collect()
+    assert row.s == "0.007812,-1.500000,"
