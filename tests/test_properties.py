@@ -103,3 +103,35 @@ def test_two_table_spatial_joins_match_brute_force(spark, a, b):
     anti = {(r.image_id, r.det_id) for r in containment_join(da, outer=db, how="anti").collect()}
     assert semi == {(i, d) for i, d, _ in want_in}
     assert anti == {(p[0], p[1]) for p in ra} - semi
+
+
+@SETTINGS
+@given(frames=st.sets(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 120)), min_size=1, max_size=60),
+       bucket=st.integers(1, 9))
+def test_line_numbers_across_buckets(spark, frames, bucket):
+    from framesift.sources.frame_lists import numbered_lines
+    df = spark.createDataFrame(sorted(frames), "video_id string, frame_idx long")
+    got = numbered_lines(df, bucket=bucket).collect()
+    per = {}
+    for v, i in frames:
+        per.setdefault(v, []).append(i)
+    expected = [(v, n, i) for v, xs in per.items() for n, i in enumerate(sorted(xs), start=1)]
+    assert_same_rows(got, expected)
+
+
+@SETTINGS
+@given(frames=frames_st, cache=cache_st, stride=st.sampled_from([3, 4, 6]), size=st.sampled_from([10, 12, 17]))
+def test_resolution_with_other_strides_and_bag_sizes(spark, frames, cache, stride, size):
+    from framesift.operators.cache import DEFAULT_DETECTOR_ID
+    from framesift.operators.detect import ExpressionDetector
+    from framesift.plans.plate_frames import plate_frames
+    df = spark.createDataFrame([(v, i, p) for (v, i), p in frames.items()],
+                               "video_id string, frame_idx long, payload binary")
+    rows = [(DEFAULT_DETECTOR_ID, hashlib.sha1(p).hexdigest(), v, 1) for p, v in cache.items()]
+    cache_df = spark.createDataFrame(rows, "detector_id string, sha1 string, has_plate boolean, run_id long")
+    detector = ExpressionDetector(lambda c: (F.conv(F.hex(F.substring(c, 1, 1)), 16, 10).cast("int") % 2) == 1)
+    run = plate_frames(df, detector, cache=cache_df, stride=stride, size=size, max_gap=2 * stride + 1)
+    snap = {hashlib.sha1(p).hexdigest(): v for p, v in cache.items()}
+    expected = brute.resolve_frames(frames, snap, stride=stride, size=size, detector=odd_first_byte)
+    got = run.resolved.select("video_id", "frame_idx", "verdict", "origin").collect()
+    assert_same_rows(got, [(v, i, verdict, origin) for (v, i), (verdict, origin) in expected.items()])
