@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 from pathlib import Path
@@ -68,3 +69,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder for one run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/framesift-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of a local session.
+
+    Local workers start in the caller's working folder, which need not hold
+    the package; the package is zipped once per context and added with
+    ``addPyFile``.  On a cluster, ship it with ``--py-files`` instead.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or getattr(sc, "_framesift_shipped", False):
+        return
+    root = Path(__file__).resolve().parents[1]
+    folder = tempfile.mkdtemp(prefix="framesift-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "framesift"), "zip", root_dir=root, base_dir="framesift")
+    sc.addPyFile(archive)
+    sc._framesift_shipped = True
