@@ -26,14 +26,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "framesift",
+def build_session(master: str | None = "local[*]", app_name: str = "framesift",
                   shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with framesift's defaults."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with framesift's defaults.
+
+    ``master=None`` leaves the master to the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
-    if master.startswith("local"):
+    if master and master.startswith("local"):
         # Local Python workers import the package from this checkout; on a
         # cluster, ship it with --py-files or SparkContext.addPyFile instead.
         here = str(Path(__file__).resolve().parents[1])
