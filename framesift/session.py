@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 # Settings every framesift job expects. AQE re-plans joins and coalesces
-# shuffle partitions at run time; skew-join splitting handles hot videos.
+# shuffle partitions at run time; skew-join splitting handles hot join keys.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
