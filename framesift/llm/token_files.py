@@ -28,7 +28,7 @@ from framesift.session import scratch_path
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
 CHUNK_CHARS = 1_000_000
-MEMO_CHARS = 6_000_000
+MEMO_CHARS = 9_000_000
 
 
 class Encoder:
@@ -52,7 +52,7 @@ class Encoder:
         self.held = 0
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
     def learn(self, words: list[str]) -> None:
         found = self.ids(" " + " ".join(words))
