@@ -27,10 +27,12 @@ from framesift.llm.saved import saved
 from framesift.llm.words import SPREAD, VISIBLE, hash_words, mixed, text_groups
 
 WORDS, PERCENT = 5, 80
+BROADCAST_SETS = 1_000_000  # of three numbers each
 LANES = 16  # 64-bit words of a signature
+WIDE_LANES, LARGE = 128, 1000  # sets of more shingles fill that one up, so they have a wider one too
 SAMPLE_DOCS, COMMON_DOCS = 5000, 10  # shingles in so many of about so many sampled texts come last in the order
 SIGNATURE = ["n_shingles", *(f"s{i}" for i in range(LANES))]
-NODE = "set_id long, keys array<long>, " + ", ".join(f"{c} long" for c in SIGNATURE)
+NODE = "set_id long, keys array<long>, wide array<long>, " + ", ".join(f"{c} long" for c in SIGNATURE)
 
 
 def shingle_sets(column: pa.Array, words: int = WORDS):
@@ -58,17 +60,22 @@ def set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([int(mixed(mixed(s).sum(keepdims=True) + np.uint64(len(s)))[0]) if len(s) else 0 for s in sets], np.uint64)
 
 
+def signature(shingles: np.ndarray, lanes: int) -> np.ndarray:
+    """How often each place is hit, odd or even: a bit differs between two sets only if their difference hits it."""
+    hits = np.bincount((shingles // np.uint64((1 << 64) // (lanes * 64))).astype(np.int64), minlength=lanes * 64)
+    return np.packbits(hits.astype(np.uint8) & 1).view(np.int64)
+
+
 def describe(common, percent: int):
     """Signature, first shingles and digest of each text's shingle set."""
     late = common.value
 
     def each(batch: pa.RecordBatch) -> list:
         sets = list(shingle_sets(batch.column("text")))
-        bits = np.zeros((len(sets), LANES * 64), np.uint8)
+        lanes = np.array([signature(s, LANES) for s in sets]).reshape(len(sets), LANES)
+        wide = pa.array([signature(s, WIDE_LANES) if len(s) > LARGE else None for s in sets], pa.list_(pa.int64()))
         keys = []
-        for row, s in enumerate(sets):
-            # The parity of each bit: a bit differs between two sets only if their difference reaches it.
-            bits[row] = np.bincount((s >> np.uint64(54)).astype(np.int64), minlength=LANES * 64)[:LANES * 64] & 1
+        for s in sets:
             order = s * SPREAD
             if len(late) and len(s):
                 place = np.minimum(np.searchsorted(late, s), len(late) - 1)
@@ -79,10 +86,9 @@ def describe(common, percent: int):
             first = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
             keys.append(np.sort(order)[:first].view(np.int64) if first >= len(s) else
                         np.partition(order, first - 1)[:first].view(np.int64))
-        lanes = np.packbits(bits, axis=1).view(np.int64).reshape(len(sets), LANES)
         sizes = np.array([len(k) for k in keys], np.int64)
         flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-        return [set_ids(sets).view(np.int64), pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), flat),
+        return [set_ids(sets).view(np.int64), pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), flat), wide,
                 np.array([len(s) for s in sets], np.int64), *lanes.T.copy()]
 
     return each
@@ -101,14 +107,17 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(rows.column(0).to_numpy().astype(np.int64).view(np.uint64))
 
 
-def may_link(percent: int) -> Column:
-    """Whether the sizes and signatures of rows a and b allow a link."""
+def enough(differing: Column, percent: int) -> Column:
+    """Whether sets a and b can link if so many bits of their signatures differ."""
     x, y = F.col("a.n_shingles"), F.col("b.n_shingles")
-    differing = reduce(Column.__add__, (F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(LANES)))
     # The overlap is (x + y - differing) / 2 at most; a link has 100 * overlap >= percent * (x + y - overlap).
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((x + y - differing) * (100 + percent) >= (x + y) * (2 * percent))
 
 
+def may_link(percent: int) -> Column:
+    return enough(reduce(Column.__add__, (F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(LANES))), percent)
+
+
 def intersect(percent: int):
     def each(batch: pa.RecordBatch) -> list:
         out = []
@@ -142,12 +151,19 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     band = F.floor(F.log("n_shingles") / math.log(100 / percent)).cast("int")
     members = saved(members.where("size > 1").select("key", band.alias("band"), "set_id", "n_shingles"), "tiles")
     met = members.select("set_id").distinct()
-    signatures = saved(nodes.select("set_id", *SIGNATURE).join(met, "set_id"), "signatures")
+    signatures = saved(nodes.select("set_id", "wide", *SIGNATURE).join(met, "set_id"), "signatures")
+    wide = signatures.where("wide is not null").select("set_id", "n_shingles", "wide")
+    signatures = signatures.drop("wide")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs of sets that link, by exact intersection."""
-        pairs = saved(pairs, "pairs")
-        wanted = pairs.select(F.explode(F.array("x", "y")).alias("set_id")).distinct().join(sets.drop("row"), "set_id")
+        """The pairs of sets that link, by exact intersection; of large sets the wide signatures are compared first."""
+        a, b = wide.alias("a"), wide.alias("b")
+        pairs = pairs.join(a, F.col("x") == F.col("a.set_id"), "left").join(b, F.col("y") == F.col("b.set_id"), "left")
+        differing = F.expr("aggregate(zip_with(a.wide, b.wide, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
+        pairs = saved(pairs.where(F.coalesce(enough(differing, percent), F.lit(True))).select("x", "y"), "pairs")
+        wanted = saved(pairs.select(F.explode(F.array("x", "y")).alias("set_id")).distinct().join(sets.drop("row"), "set_id"), "wanted")
+        if wanted.count() <= BROADCAST_SETS:  # else the texts are shuffled to them
+            wanted = F.broadcast(wanted)
         texts = docs.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["set_id"]).select("set_id", "text")
         both = (pairs.join(texts.withColumnsRenamed({"set_id": "x", "text": "text_x"}), "x")
                 .join(texts.withColumnsRenamed({"set_id": "y", "text": "text_y"}), "y"))

@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from framesift.llm import jaccard_join
 from framesift.llm.components import smallest_reachable
 from framesift.llm.jaccard_join import near_duplicate_components, one_of_each
 
@@ -47,7 +50,9 @@ def cases():
     return list(enumerate(docs))
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("broadcast", [1_000_000, 0])
+def test_equals_brute_force(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(jaccard_join, "BROADCAST_SETS", broadcast)
     docs = cases()
     got = near_duplicate_components(spark.createDataFrame(docs, "doc_id long, text string"))
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == expected(docs)
