@@ -5,7 +5,7 @@ any common order, so each text goes to a tile for each of its first shingles and
 and texts meet only inside tiles.  There, 1024-bit signatures bound the
 overlap from above by a bit count; only pairs that pass meet in full and are intersected as sorted arrays.
 
-Equal shingle sets count as one from the start.  Each text is first compared with one
+Equal shingle sets count as one from the start.  In a few rounds each text is compared with one
 partner in each tile; what that links becomes a cluster, and after that only tiles with several
 clusters compare their members with one another, across clusters.  A large group of
 near copies so costs about one comparison a member, and no link between clusters is lost.
@@ -28,6 +28,7 @@ from framesift.llm.words import SPREAD, VISIBLE, hash_words, mixed, text_groups
 
 WORDS, PERCENT = 5, 80
 BROADCAST_SETS = 1_000_000  # of three numbers each
+ROUNDS = 3
 LANES = 16  # 64-bit words of a signature
 WIDE_LANES, LARGE = 128, 1000  # sets of more shingles fill that one up, so they have a wider one too
 SAMPLE_DOCS, COMMON_DOCS = 5000, 10  # shingles in so many of about so many sampled texts come last in the order
@@ -145,11 +146,14 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
             .agg(F.min(F.struct("doc_id", "row", "text_hash")).alias("first")).select("set_id", "first.*"))
     nodes = described.drop("set_id", "doc_id", "text_hash").join(sets, "row")
 
-    # A shingle that only one set has makes no tile.
-    tile = Window.partitionBy("key")
-    members = nodes.select("set_id", "n_shingles", F.explode("keys").alias("key")).withColumn("size", F.count("*").over(tile))
+    # A member matters only if the tile's next smaller or larger set is similar in size.
+    by_size = Window.partitionBy("key").orderBy("n_shingles")
+    near = lambda x: F.coalesce(100 * F.least("n_shingles", x) >= percent * F.greatest("n_shingles", x), F.lit(False))
+    members = (nodes.select("set_id", "n_shingles", F.explode("keys").alias("key"))
+               .withColumns({"smaller": F.lag("n_shingles").over(by_size), "larger": F.lead("n_shingles").over(by_size)})
+               .where(near(F.col("smaller")) | near(F.col("larger"))))
     band = F.floor(F.log("n_shingles") / math.log(100 / percent)).cast("int")
-    members = saved(members.where("size > 1").select("key", band.alias("band"), "set_id", "n_shingles"), "tiles")
+    members = saved(members.select("key", band.alias("band"), "set_id", "n_shingles"), "tiles")
     met = members.select("set_id").distinct()
     signatures = saved(nodes.select("set_id", "wide", *SIGNATURE).join(met, "set_id"), "signatures")
     wide = signatures.where("wide is not null").select("set_id", "n_shingles", "wide")
@@ -169,16 +173,21 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
                 .join(texts.withColumnsRenamed({"set_id": "y", "text": "text_y"}), "y"))
         return append_columns(both, partial(intersect, percent), "linked boolean", ["x", "y"]).where("linked").drop("linked")
 
-    first = F.min("set_id").over(Window.partitionBy("key", "band"))
-    star = members.select(F.col("set_id").alias("x"), first.alias("y")).where("x != y").distinct()
-    a, b = signatures.alias("a"), signatures.alias("b")
-    star = star.join(a, F.col("x") == F.col("a.set_id")).join(b, F.col("y") == F.col("b.set_id"))
-    links = saved(verified(star.where(may_link(percent)).select("x", "y")), "links")
-    clusters = smallest_reachable(links, "x", "y").withColumnsRenamed({"node": "set_id", "smallest": "cluster"})
-
-    members = (members.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
-               .withColumn("several", F.min("cluster").over(tile) != F.max("cluster").over(tile)).where("several"))
-    members = saved(members.drop("several", "n_shingles").join(signatures, "set_id"), "members")
+    # Each round compares the members of a tile with one of another cluster, so near copies soon form one cluster.
+    a, b, tile = signatures.alias("a"), signatures.alias("b"), Window.partitionBy("key")
+    placed, links = members.withColumn("cluster", F.col("set_id")), None
+    for turn in range(ROUNDS):
+        chosen = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "cluster"))
+        chosen = chosen.over(Window.partitionBy("key", "band") if turn == 0 else tile)
+        star = placed.withColumn("one", chosen).where("cluster != one.cluster").select(
+            F.least("set_id", "one.set_id").alias("x"), F.greatest("set_id", "one.set_id").alias("y")).distinct()
+        star = star.join(a, F.col("x") == F.col("a.set_id")).join(b, F.col("y") == F.col("b.set_id"))
+        found = verified(star.where(may_link(percent)).select("x", "y"))
+        links = saved(links.unionByName(found) if links else found, "links")
+        clusters = smallest_reachable(links, "x", "y").withColumnsRenamed({"node": "set_id", "smallest": "cluster"})
+        placed = (members.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
+                  .withColumn("several", F.min("cluster").over(tile) != F.max("cluster").over(tile)).where("several").drop("several"))
+    members = saved(placed.drop("n_shingles").join(signatures, "set_id"), "members")
     # Similar sizes lie in the same band or in neighbouring ones.
     larger = members.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") - 1)))
     pairs = members.alias("a").join(larger.alias("b"), F.expr(
