@@ -22,16 +22,3 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", small
     if n <= BROADCAST_ROWS:
         small = F.broadcast(small)
     return big.join(small, on, how)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work.
-
-    Only an input with fewer partitions than the default parallelism (for
-    example one large file) is repartitioned; a large input already has
-    enough partitions and is left alone, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

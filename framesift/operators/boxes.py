@@ -45,8 +45,15 @@ def filter_detections(dets: DataFrame, classes=VEHICLE_CLASSES, threshold: float
     return dets.filter(cond)
 
 
+def _saturated(value) -> F.Column:
+    """Truncate to int; values beyond its range become its ends, NaN becomes 0 and null stays null."""
+    value = value.cast("double")
+    kept = F.least(F.greatest(value, F.lit(-2.0**31)), F.lit(2.0**31 - 1)).cast("int")
+    return F.when(F.isnan(value), 0).when(value.isNotNull(), kept)
+
+
 def _f32_product(frac, size) -> F.Column:
-    return (col(frac).cast("float") * col(size).cast("float")).cast("int")
+    return _saturated((col(frac).cast("float") * col(size).cast("float")).cast("float"))
 
 
 def pixel_box_columns(x1, y1, x2, y2, width, height, clamp: bool = True) -> dict:
@@ -59,7 +66,7 @@ def pixel_box_columns(x1, y1, x2, y2, width, height, clamp: bool = True) -> dict
         right = F.least(right, col(width) - 1)
         bottom = F.least(bottom, col(height) - 1)
     return {"left": left, "top": top, "right": right, "bottom": bottom,
-            "width": right - left, "height": bottom - top}
+            "width": _saturated(right.cast("long") - left), "height": _saturated(bottom.cast("long") - top)}
 
 
 def to_pixel_boxes(dets: DataFrame, width: str = "W", height: str = "H", clamp: bool = True) -> DataFrame:

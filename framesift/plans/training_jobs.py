@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framesift.functions.joins import spread_for_cpu
 from framesift.operators import augment, trainer, training
 from framesift.session import checkpoint_dir, scratch_path
 from framesift.sources import labels
@@ -69,10 +68,6 @@ def train_plate_detector(spark: SparkSession, base: str, steps: int = 10, copies
     samples = augment.augment_samples(_labelled_frames(spark, base), copies, seed).checkpoint(eager=True)
     targets = training.encode_targets(samples.select("image_id", "shape_id", "copy", "pts"))
     table = trainer.training_table(samples, targets).checkpoint(eager=True)
-    # Every step is a pass over this table: give it at least one partition per core.
-    spread = spread_for_cpu(table)
-    if spread is not table:
-        table = spread.checkpoint(eager=True)
     model = trainer.model_table(spark, trainer.train(table, steps))
     model.write.parquet(scratch_path(spark, "plate-model"))
     return model

@@ -120,9 +120,10 @@ def _parsed_shapes(files: DataFrame) -> DataFrame:
         f = F.split(x["line"], ",")
         total = F.size(f)
         n = F.get(f, 0).try_cast("int")
-        enough = n.isNotNull() & (n >= 0) & (total >= n * 2 + 1)
-        xs = F.transform(F.slice(f, 2, F.greatest(n, F.lit(0))), lambda v: v.try_cast("double"))
-        ys = F.transform(F.slice(f, n + 2, F.greatest(n, F.lit(0))), lambda v: v.try_cast("double"))
+        enough = n.isNotNull() & (n >= 0) & (total >= n.cast("long") * 2 + 1)
+        n = F.when(enough, n).otherwise(0)
+        xs = F.transform(F.slice(f, 2, n), lambda v: v.try_cast("double"))
+        ys = F.transform(F.slice(f, n + 2, n), lambda v: v.try_cast("double"))
         nums_ok = ~F.exists(F.concat(xs, ys), lambda v: v.isNull())
         ok = F.coalesce(enough & nums_ok, F.lit(False))
         pts = F.transform(F.arrays_zip(xs.alias("x"), ys.alias("y")), lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
