@@ -148,7 +148,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
 
     # A member matters only if the tile's next smaller or larger set is similar in size.
     by_size = Window.partitionBy("key").orderBy("n_shingles")
-    near = lambda x: F.coalesce(100 * F.least("n_shingles", x) >= percent * F.greatest("n_shingles", x), F.lit(False))
+    near = lambda x: x.isNotNull() & (100 * F.least("n_shingles", x) >= percent * F.greatest("n_shingles", x))
     members = (nodes.select("set_id", "n_shingles", F.explode("keys").alias("key"))
                .withColumns({"smaller": F.lag("n_shingles").over(by_size), "larger": F.lead("n_shingles").over(by_size)})
                .where(near(F.col("smaller")) | near(F.col("larger"))))
