@@ -5,8 +5,9 @@ any common order, so each text goes to a tile for each of its first shingles and
 and texts meet only inside tiles.  There, 1024-bit signatures bound the
 overlap from above by a bit count; only pairs that pass meet in full and are intersected as sorted arrays.
 
-Equal shingle sets count as one from the start.  In a few rounds each text is compared with one
-partner in each tile; what that links becomes a cluster, and after that only tiles with several
+Equal shingle sets count as one from the start.  In a few rounds each text is compared with two
+partners in each tile, one that all its members share and the one before it in an order that puts similar sets
+side by side, and with more members of clusters that have grown large; what that links becomes a cluster, and after that only tiles with several
 clusters compare their members with one another, across clusters.  A large group of
 near copies so costs about one comparison a member, and no link between clusters is lost.
 """
@@ -29,11 +30,14 @@ from framesift.llm.words import SPREAD, VISIBLE, hash_words, mixed, text_groups
 WORDS, PERCENT = 5, 80
 BROADCAST_SETS = 1_000_000  # of three numbers each
 ROUNDS = 3
+TRIES = 12  # members of large clusters that a text is compared with in a tile and round
+LARGE_CLUSTER = 10
+ORDER_PARTS = np.random.default_rng(5).integers(1, 1 << 63, 4, np.uint64) | np.uint64(1)
 LANES = 16  # 64-bit words of a signature
 WIDE_LANES, LARGE = 128, 1000  # sets of more shingles fill that one up, so they have a wider one too
 SAMPLE_DOCS, COMMON_DOCS = 5000, 10  # shingles in so many of about so many sampled texts come last in the order
 SIGNATURE = ["n_shingles", *(f"s{i}" for i in range(LANES))]
-NODE = "set_id long, keys array<long>, wide array<long>, " + ", ".join(f"{c} long" for c in SIGNATURE)
+NODE = "set_id long, keys array<long>, likeness long, wide array<long>, " + ", ".join(f"{c} long" for c in SIGNATURE)
 
 
 def shingle_sets(column: pa.Array, words: int = WORDS):
@@ -67,8 +71,15 @@ def signature(shingles: np.ndarray, lanes: int) -> np.ndarray:
     return np.packbits(hits.astype(np.uint8) & 1).view(np.int64)
 
 
+def likeness(shingles: np.ndarray) -> int:
+    """Four 16-bit parts, each of which two sets share about as often as they share a shingle."""
+    if not len(shingles):
+        return 0
+    return int(np.array([mixed(shingles * part).min() >> np.uint64(20) for part in ORDER_PARTS]).astype(np.uint16).view(np.int64)[0])
+
+
 def describe(common, percent: int):
-    """Signature, first shingles and digest of each text's shingle set."""
+    """Signature, place in the order of similar sets, first shingles and digest of each text's shingle set."""
     late = common.value
 
     def each(batch: pa.RecordBatch) -> list:
@@ -89,7 +100,8 @@ def describe(common, percent: int):
                         np.partition(order, first - 1)[:first].view(np.int64))
         sizes = np.array([len(k) for k in keys], np.int64)
         flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-        return [set_ids(sets).view(np.int64), pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), flat), wide,
+        return [set_ids(sets).view(np.int64), pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), flat),
+                np.array([likeness(s) for s in sets], np.int64), wide,
                 np.array([len(s) for s in sets], np.int64), *lanes.T.copy()]
 
     return each
@@ -153,7 +165,8 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
                .withColumns({"smaller": F.lag("n_shingles").over(by_size), "larger": F.lead("n_shingles").over(by_size)})
                .where(near(F.col("smaller")) | near(F.col("larger"))))
     band = F.floor(F.log("n_shingles") / math.log(100 / percent)).cast("int")
-    members = saved(members.select("key", band.alias("band"), "set_id", "n_shingles"), "tiles")
+    members = members.select("key", band.alias("band"), "set_id").join(nodes.select("set_id", "likeness"), "set_id")
+    members = saved(members, "tiles")
     met = members.select("set_id").distinct()
     signatures = saved(nodes.select("set_id", "wide", *SIGNATURE).join(met, "set_id"), "signatures")
     wide = signatures.where("wide is not null").select("set_id", "n_shingles", "wide")
@@ -173,21 +186,29 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
                 .join(texts.withColumnsRenamed({"set_id": "y", "text": "text_y"}), "y"))
         return append_columns(both, partial(intersect, percent), "linked boolean", ["x", "y"]).where("linked").drop("linked")
 
-    # Each round compares the members of a tile with one of another cluster, so near copies soon form one cluster.
+    # Each round compares the members of a tile with two of other clusters, so near copies soon form one cluster.
     a, b, tile = signatures.alias("a"), signatures.alias("b"), Window.partitionBy("key")
-    placed, links = members.withColumn("cluster", F.col("set_id")), None
+    placed, links = members.withColumns({"cluster": F.col("set_id"), "large": F.lit(False)}), None
     for turn in range(ROUNDS):
         chosen = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "cluster"))
         chosen = chosen.over(Window.partitionBy("key", "band") if turn == 0 else tile)
-        star = placed.withColumn("one", chosen).where("cluster != one.cluster").select(
-            F.least("set_id", "one.set_id").alias("x"), F.greatest("set_id", "one.set_id").alias("y")).distinct()
+        turned = F.shiftleft("likeness", 16 * turn).bitwiseOR(F.shiftrightunsigned("likeness", 64 - 16 * turn)) if turn else F.col("likeness")
+        partner = F.struct("set_id", "cluster", "large")
+        before = [F.lag(partner, i).over(tile.orderBy(turned, "set_id")) for i in range(1, TRIES + 1 if turn else 2)]
+        star = placed.withColumn("one", chosen).withColumn("before", F.array(*before)).select("set_id", F.explode(F.expr(
+            "filter(array_append(transform(before, (p, i) -> if(i = 0 or p.large, struct(p.set_id, p.cluster), null)),"
+            " struct(one.set_id, one.cluster)), p -> p.cluster != cluster)")).alias("one"))
+        star = star.select(F.least("set_id", "one.set_id").alias("x"), F.greatest("set_id", "one.set_id").alias("y")).distinct()
         star = star.join(a, F.col("x") == F.col("a.set_id")).join(b, F.col("y") == F.col("b.set_id"))
         found = verified(star.where(may_link(percent)).select("x", "y"))
         links = saved(links.unionByName(found) if links else found, "links")
         clusters = smallest_reachable(links, "x", "y").withColumnsRenamed({"node": "set_id", "smallest": "cluster"})
-        placed = (members.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
+        grown = clusters.groupBy("cluster").count().select("cluster", (F.col("count") >= LARGE_CLUSTER).alias("large"))
+        clusters = clusters.join(grown, "cluster")
+        placed = (members.join(clusters, "set_id", "left")
+                  .withColumns({"cluster": F.coalesce("cluster", "set_id"), "large": F.coalesce("large", F.lit(False))})
                   .withColumn("several", F.min("cluster").over(tile) != F.max("cluster").over(tile)).where("several").drop("several"))
-    members = saved(placed.drop("n_shingles").join(signatures, "set_id"), "members")
+    members = saved(placed.drop("likeness", "large").join(signatures, "set_id"), "members")
     # Similar sizes lie in the same band or in neighbouring ones.
     larger = members.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") - 1)))
     pairs = members.alias("a").join(larger.alias("b"), F.expr(
