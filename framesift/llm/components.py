@@ -8,22 +8,34 @@ from pyspark.sql import functions as F
 from framesift.llm.saved import saved
 
 
-def smallest_reachable(links: DataFrame, a: str, b: str) -> DataFrame:
+def smallest_reachable(links: DataFrame, a: str, b: str, known: DataFrame | None = None) -> DataFrame:
     """``node`` and ``smallest``, the smallest node that links lead to, for each node that has a link.
 
-    Each round gives every node the smallest label around it and then that label's own
-    label, so long chains take few rounds.  Labels are written to the checkpoint folder; nothing is collected but a count.
+    Each round merges every group of nodes with the smallest group next to it and with that one's own choice, and
+    goes on with the links that are left between groups, so their number falls fast and long chains take few rounds.
+    Nothing is collected but whether links are left.  ``known`` is the result for earlier links, which count too.
     """
-    both = links.select(F.col(a).alias("node"), F.col(b).alias("other"))
-    both = both.unionByName(both.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
-    both = saved(both, "links")
-    labels = saved(both.groupBy("node").agg(F.least(F.min("other"), F.min("node")).alias("smallest")), "labels")
-    while True:
-        near = (both.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node")
-                .agg(F.min("smallest").alias("near")))
-        step = labels.join(near, "node").select("node", F.col("smallest").alias("before"), F.least("smallest", "near").alias("now"))
-        jump = labels.select(F.col("node").alias("now"), F.col("smallest").alias("further"))
-        step = saved(step.join(jump, "now", "left").select("node", "before", F.least("now", "further").alias("smallest")), "labels")
-        labels = step.select("node", "smallest")
-        if step.where("smallest != before").isEmpty():
-            return labels
+    labels = links.select(F.explode(F.array(a, b)).alias("node")).distinct()
+    if known:
+        labels = labels.join(known, "node", "full")
+    else:
+        labels = labels.withColumn("smallest", F.col("node"))
+    labels = saved(labels.select("node", F.coalesce("smallest", "node").alias("smallest")), "labels")
+
+    def between(edges: DataFrame, groups: DataFrame) -> DataFrame:
+        for end in ("x", "y"):
+            edges = edges.join(groups.toDF(end, "group"), end).drop(end).withColumnRenamed("group", end)
+        return saved(edges.select("x", "y").where("x != y").distinct(), "edges")
+
+    edges = links.select(F.col(a).alias("x"), F.col(b).alias("y"))
+    if known:
+        edges = between(edges, labels)
+    while not edges.isEmpty():
+        ends = edges.unionByName(edges.select(F.col("y").alias("x"), F.col("x").alias("y")))
+        nearest = saved(ends.groupBy("x").agg(F.least("x", F.min("y")).alias("near")), "nearest")
+        merged = nearest.join(nearest.toDF("near", "further"), "near").select(F.col("x").alias("group"), "further")
+        merged = saved(merged, "merged")
+        labels = (labels.join(merged, F.col("smallest") == F.col("group"), "left")
+                  .select("node", F.coalesce("further", "smallest").alias("smallest")))
+        edges = between(edges, merged)
+    return saved(labels, "labels")

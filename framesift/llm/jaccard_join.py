@@ -184,11 +184,11 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
         texts = docs.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["set_id"]).select("set_id", "text")
         both = (pairs.join(texts.withColumnsRenamed({"set_id": "x", "text": "text_x"}), "x")
                 .join(texts.withColumnsRenamed({"set_id": "y", "text": "text_y"}), "y"))
-        return append_columns(both, partial(intersect, percent), "linked boolean", ["x", "y"]).where("linked").drop("linked")
+        return saved(append_columns(both, partial(intersect, percent), "linked boolean", ["x", "y"]).where("linked").drop("linked"), "links")
 
     # Each round compares the members of a tile with two of other clusters, so near copies soon form one cluster.
     a, b, tile = signatures.alias("a"), signatures.alias("b"), Window.partitionBy("key")
-    placed, links = members.withColumns({"cluster": F.col("set_id"), "large": F.lit(False)}), None
+    placed, reach = members.withColumns({"cluster": F.col("set_id"), "large": F.lit(False)}), None
     for turn in range(ROUNDS):
         chosen = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "cluster"))
         chosen = chosen.over(Window.partitionBy("key", "band") if turn == 0 else tile)
@@ -200,9 +200,8 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
             " struct(one.set_id, one.cluster)), p -> p.cluster != cluster)")).alias("one"))
         star = star.select(F.least("set_id", "one.set_id").alias("x"), F.greatest("set_id", "one.set_id").alias("y")).distinct()
         star = star.join(a, F.col("x") == F.col("a.set_id")).join(b, F.col("y") == F.col("b.set_id"))
-        found = verified(star.where(may_link(percent)).select("x", "y"))
-        links = saved(links.unionByName(found) if links else found, "links")
-        clusters = smallest_reachable(links, "x", "y").withColumnsRenamed({"node": "set_id", "smallest": "cluster"})
+        reach = smallest_reachable(verified(star.where(may_link(percent)).select("x", "y")), "x", "y", reach)
+        clusters = reach.withColumnsRenamed({"node": "set_id", "smallest": "cluster"})
         grown = clusters.groupBy("cluster").count().select("cluster", (F.col("count") >= LARGE_CLUSTER).alias("large"))
         clusters = clusters.join(grown, "cluster")
         placed = (members.join(clusters, "set_id", "left")
@@ -215,7 +214,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
         "a.key = b.key and a.band = b.band and a.cluster != b.cluster"
         " and (a.n_shingles < b.n_shingles or a.n_shingles = b.n_shingles and a.set_id < b.set_id)") & may_link(percent))
     rest = verified(pairs.select(F.col("a.set_id").alias("x"), F.col("b.set_id").alias("y")).distinct())
-    reach = smallest_reachable(links.unionByName(rest), "x", "y").withColumnsRenamed({"node": "set_id", "smallest": "root"})
+    reach = smallest_reachable(rest, "x", "y", reach).withColumnsRenamed({"node": "set_id", "smallest": "root"})
 
     # A component's name is its smallest doc_id.
     rooted = sets.select("set_id", "doc_id").join(reach, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
