@@ -7,8 +7,8 @@ overlap from above by a bit count; only pairs that pass meet in full and are int
 
 Equal shingle sets count as one from the start.  In a few rounds each text is compared with two
 partners in each tile, one that all its members share and the one before it in an order that puts similar sets
-side by side, and with more members of clusters that have grown large; what that links becomes a cluster, and after that only tiles with several
-clusters compare their members with one another, across clusters.  A large group of
+side by side, and with more members of clusters that have grown large; what that links becomes a cluster, and after that only members that have
+other clusters of similar size in their tile are compared with one another, across clusters.  A large group of
 near copies so costs about one comparison a member, and no link between clusters is lost.
 """
 
@@ -35,7 +35,7 @@ LARGE_CLUSTER = 10
 ORDER_PARTS = np.random.default_rng(5).integers(1, 1 << 63, 4, np.uint64) | np.uint64(1)
 LANES = 16  # 64-bit words of a signature
 WIDE_LANES, LARGE = 128, 1000  # sets of more shingles fill that one up, so they have a wider one too
-SAMPLE_DOCS, COMMON_DOCS = 5000, 10  # shingles in so many of about so many sampled texts come last in the order
+SAMPLE_DOCS, COMMON_DOCS = 20_000, 10  # shingles in so many of about so many sampled texts come last in the order
 SIGNATURE = ["n_shingles", *(f"s{i}" for i in range(LANES))]
 NODE = "set_id long, keys array<long>, likeness long, wide array<long>, " + ", ".join(f"{c} long" for c in SIGNATURE)
 
@@ -188,6 +188,13 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
 
     # Each round compares the members of a tile with two of other clusters, so near copies soon form one cluster.
     a, b, tile = signatures.alias("a"), signatures.alias("b"), Window.partitionBy("key")
+
+    def others(step: int) -> Column:
+        """Whether the size band so many steps further holds another cluster in this tile."""
+        band = tile.orderBy("band").rangeBetween(step, step)
+        cluster = F.col("cluster")
+        return F.coalesce((F.min(cluster).over(band) != cluster) | (F.max(cluster).over(band) != cluster), F.lit(False))
+
     placed, reach = members.withColumns({"cluster": F.col("set_id"), "large": F.lit(False)}), None
     for turn in range(ROUNDS):
         chosen = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "cluster"))
@@ -206,14 +213,19 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
         clusters = clusters.join(grown, "cluster")
         placed = (members.join(clusters, "set_id", "left")
                   .withColumns({"cluster": F.coalesce("cluster", "set_id"), "large": F.coalesce("large", F.lit(False))})
-                  .withColumn("several", F.min("cluster").over(tile) != F.max("cluster").over(tile)).where("several").drop("several"))
+                  .withColumns({"below": others(-1), "within": others(0), "above": others(1)}).where("below or within or above"))
     members = saved(placed.drop("likeness", "large").join(signatures, "set_id"), "members")
-    # Similar sizes lie in the same band or in neighbouring ones.
-    larger = members.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") - 1)))
-    pairs = members.alias("a").join(larger.alias("b"), F.expr(
-        "a.key = b.key and a.band = b.band and a.cluster != b.cluster"
-        " and (a.n_shingles < b.n_shingles or a.n_shingles = b.n_shingles and a.set_id < b.set_id)") & may_link(percent))
-    rest = verified(pairs.select(F.col("a.set_id").alias("x"), F.col("b.set_id").alias("y")).distinct())
+
+    def across(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        return smaller.alias("a").join(larger.alias("b"), F.expr(
+            "a.key = b.key and a.band = b.band and a.cluster != b.cluster"
+            " and (a.n_shingles < b.n_shingles or a.n_shingles = b.n_shingles and a.set_id < b.set_id)") & may_link(percent)).select(
+                F.col("a.set_id").alias("x"), F.col("b.set_id").alias("y"))
+
+    # Similar sizes lie in the same band, whose members are shuffled once for both sides, or in neighbouring ones.
+    within, below = members.where("within"), members.where("below").withColumn("band", F.col("band") - 1)
+    pairs = across(within, within).unionByName(across(members.where("above"), below))
+    rest = verified(pairs.distinct())
     reach = smallest_reachable(rest, "x", "y", reach).withColumnsRenamed({"node": "set_id", "smallest": "root"})
 
     # A component's name is its smallest doc_id.
