@@ -142,20 +142,17 @@ def intersect(percent: int):
     return each
 
 
-def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that links lead to.
+def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``n_shingles`` of each row, and as ``first`` the smallest doc_id and text_hash of its component.
 
-    Two documents link when their sets of 5-word shingles (A-Z in lower case) have a Jaccard
-    similarity of ``percent`` / 100 at least.  A text of fewer words is a single shingle; null, empty and
-    blank texts have none and link with nothing.  Repeated rows are equal documents.  Rows without a
-    doc_id link with nothing and have a null component.
+    ``first`` is null for texts without words, and means nothing for rows without a doc_id.
     """
     docs = docs.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
     described = saved(append_columns(docs.withColumn("row", F.monotonically_increasing_id()), partial(describe, common, percent),
                                      NODE, ["doc_id", "text_hash", "row"]), "shingle-sets")
     sets = (described.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
-            .agg(F.min(F.struct("doc_id", "row", "text_hash")).alias("first")).select("set_id", "first.*"))
+            .agg(F.min(F.struct("doc_id", "text_hash", "row")).alias("first")).select("set_id", "first.*"))
     nodes = described.drop("set_id", "doc_id", "text_hash").join(sets, "row")
 
     # A member matters only if the tile's next smaller or larger set is similar in size.
@@ -228,18 +225,34 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     rest = verified(pairs.distinct())
     reach = smallest_reachable(rest, "x", "y", reach).withColumnsRenamed({"node": "set_id", "smallest": "root"})
 
-    # A component's name is its smallest doc_id.
-    rooted = sets.select("set_id", "doc_id").join(reach, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    names = rooted.join(names, "root").select("set_id", "component_id")
-    return described.select("doc_id", "set_id", "n_shingles").join(names, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    rooted = sets.drop("row").join(reach, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    firsts = rooted.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    firsts = rooted.join(firsts, "root").select("set_id", "first")
+    return described.select("doc_id", "text_hash", "set_id", "n_shingles").join(firsts, "set_id", "left").drop("set_id")
+
+
+def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that links lead to.
+
+    Two documents link when their sets of 5-word shingles (A-Z in lower case) have a Jaccard
+    similarity of ``percent`` / 100 at least.  A text of fewer words is a single shingle; null, empty and
+    blank texts have none and link with nothing.  Repeated rows are equal documents.  Rows without a
+    doc_id link with nothing and have a null component.
+    """
+    return grouped_rows(docs, percent).select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id")).alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents without their near copies: of each component the document with the smallest doc_id stays.
+    """The documents without their near copies: of each component one row stays, of those with the smallest doc_id.
 
-    Documents without words stay, as do those without a doc_id.  Of rows that share the smallest doc_id one stays.
+    Rows without words stay, as do those without a doc_id.  Texts that share a doc_id are judged each on its own.
     """
-    groups = near_duplicate_components(docs, percent).where("n_shingles > 0 and doc_id != component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti")
+    row, key = F.struct("doc_id", "text_hash"), ["doc_id", "text hash"]
+    rows = grouped_rows(docs, percent).where("n_shingles > 0 and doc_id is not null").withColumn("stays", F.col("first") == row)
+    marked = rows.groupBy("doc_id", F.col("text_hash").alias("text hash"), "stays").count().where("not stays or count > 1")
+    marked = saved(marked.drop("count"), "copies")
+    repeated = marked.where("stays").select(key)
+    kept = docs.withColumn("text hash", F.xxhash64("text")).join(marked.where("not stays").select(key), key, "left_anti")
+    once, again = kept.join(repeated, key, "left_anti"), kept.join(repeated, key, "left_semi").dropDuplicates(key)
+    return once.unionByName(again).select(*docs.columns)

@@ -67,6 +67,15 @@ def test_one_document_of_each_group_stays(spark):
     assert one_of_each(frame.limit(0)).count() == 0
 
 
+def test_rows_that_share_a_doc_id_are_judged_each_on_its_own(spark):
+    a, b, c, d, e, f = (" ".join(f"{x}{i}" for i in range(20)) for x in "abcdef")
+    docs = [(1, a), (1, a), (1, a), (2, b), (3, b), (3, c), (4, d), (4, d.upper()), (5, d), (6, ""), (6, ""), (None, a), (None, a),
+            (7, e), (7, f), (8, e), (9, f)]
+    kept = one_of_each(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    got = sorted((r.doc_id or 0, r.text.lower()) for r in kept)
+    assert got == [(0, a), (0, a), (1, a), (2, b), (3, c), (4, d), (6, ""), (6, ""), (7, e), (7, f)]
+
+
 def test_chain_of_links(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80)], "a long, b long")
     got = dict(map(tuple, smallest_reachable(links, "a", "b").collect()))
