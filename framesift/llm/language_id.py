@@ -22,7 +22,8 @@ ORDER = 4
 DOCS_PER_LANGUAGE = 1500  # expected size of the fitting sample
 SLICE = 1 << 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
-ROOM = 1.5
+CALIBRATED = 20  # calibration texts that a limit of a language's own takes
+ROOM, LEAST_LIMIT = 1.5, 3.0  # the limit is ROOM times the largest deviation
 UNDETERMINED = "und"
 
 
@@ -54,7 +55,7 @@ class LanguageModel:
     backoff: list[np.ndarray] = field(default_factory=list)  # log-weight of shorter n-grams after a history of n characters
     unseen: float = -12.0
     usual: np.ndarray | None = None  # mean cross-entropy of each language's own texts
-    limit: np.ndarray | None = None  # largest deviation from it, scaled by the root of the length
+    limit: np.ndarray | None = None  # largest accepted deviation from it, scaled by the root of the length
 
     def entropies(self, text: str) -> tuple[np.ndarray, int]:
         """Each language's cross-entropy per character, and the number of characters."""
@@ -149,11 +150,33 @@ def count_grams(numbers: dict[str, int]):
     return run
 
 
+def rejection_limits(model: LanguageModel, measured: pa.Table) -> tuple[np.ndarray | None, np.ndarray | None]:
+    """Usual cross-entropy and limit of each language, from calibration rows (lang, entropy, root of the length).
+
+    Languages with few
+    calibration texts take the limit of all texts together, and those with none the highest usual value too.
+    """
+    lang, entropy, root = (measured.column(c).to_numpy() for c in ("lang", "entropy", "root"))
+    usual, spread, deviations = {}, {}, []
+    for k in np.unique(lang.astype(str)):
+        own = lang == k
+        usual[k] = np.mean(entropy[own])
+        deviations.append((entropy[own] - usual[k]) * root[own])
+        if own.sum() >= CALIBRATED:
+            spread[k] = np.max(deviations[-1])
+    if not usual:
+        return None, None
+    most, pooled = max(usual.values()), np.max(np.concatenate(deviations))
+    return (np.array([usual.get(k, most) for k in model.languages]),
+            np.array([max(ROOM * spread.get(k, pooled), LEAST_LIMIT) for k in model.languages]))
+
+
 def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Models of all languages in the (doc_id, text, lang) rows; a null lang teaches nothing.
 
     Fits on about ``docs_per_language`` whole texts of each language, chosen by a hash of their
-    doc_id, so that the model's size doesn't follow the table's; every fifth of them calibrates the rejection.
+    doc_id, so that the model's size doesn't follow the table's; every fifth of them calibrates the rejection,
+    except in languages of fewer than five texts, which all teach.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -162,7 +185,7 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
         return LanguageModel([])
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, int((1 << 30) * min(1.0, docs_per_language / sizes[k])))))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.element_at(share, F.col("lang")))
-    held = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
+    held = (F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0) & F.col("lang").isin([k for k in languages if sizes[k] >= 5])
     counted = sample.where(~held).mapInArrow(count_grams({k: i for i, k in enumerate(languages)}),
                                              "lang long, n long, gram long, head long, tail long, count long")
     counted = counted.groupBy("lang", "n", "gram").agg(F.first("head").alias("head"), F.first("tail").alias("tail"), F.sum("count").alias("count"))
@@ -181,13 +204,10 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
             return [pa.array([float(r[i]) for r in rows], pa.float64()) for i in (0, 1)]
         return measure
 
+    taught = np.unique(table.column("lang").to_numpy()[table.column("n").to_numpy() == ORDER])
+    held &= F.col("lang").isin([languages[i] for i in taught])
     measured = append_columns(sample.where(held), each, "entropy double, root double", ["lang"])
-    usual = measured.groupBy("lang").agg(F.avg("entropy").alias("usual"))
-    limits = {r.lang: r for r in measured.join(usual, "lang").groupBy("lang").agg(
-        F.first("usual").alias("usual"), F.max((F.col("entropy") - F.col("usual")) * F.col("root")).alias("most")).collect()}
-    if len(limits) == len(languages):
-        model.usual = np.array([limits[k].usual for k in languages])
-        model.limit = np.array([ROOM * max(limits[k].most, 2.0) for k in languages])
+    model.usual, model.limit = rejection_limits(model, measured.toArrow())
     return model
 
 

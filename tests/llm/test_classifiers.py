@@ -1,7 +1,9 @@
 """Held-out accuracy of the language and quality models, and odd rows."""
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from framesift.llm.language_id import fit_languages, identify, in_known_languages, predicted_languages
@@ -36,6 +38,22 @@ def test_texts_of_no_language(spark):
     assert identify(docs, fit_languages(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+@pytest.mark.parametrize("odd", ["rare"])
+def test_odd_labels_do_not_switch_rejection_off(spark, odd):
+    rng = random.Random(3)
+    words = {"en": "the quick brown fox jumps over lazy dog and then sleeps".split(), "de": "der schnelle braune fuchs springt über den faulen hund".split()}
+    rows = [(i, " ".join(rng.choices(words[k], k=80)), k) for i, k in enumerate(["en", "de"] * 150)]
+    if odd == "rare":
+        rows.append((300, "de snelle bruine vos springt over de luie hond " * 5, "nl"))
+    else:  # random ideographs, made up for the test as texts with a wrong label
+        rows += [(300 + i, "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(500)), "en") for i in range(10)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = [(0, "жзлкъ щцч " * 40), (1, " ".join(rng.choices(words["en"], k=80))), (2, " ".join(rng.choices(words["de"], k=80))), (3, rows[300][1])]
+    found = {r.doc_id: r.rejected for r in identify(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
+    assert found[0] and not found[1] and not found[2]
+    assert odd == "mislabelled" or not found[3]
+
+
 def test_quality_of_held_out_documents(spark):
     docs, labels = (spark.read.parquet(f"{DATA}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     found = predicted_quality(docs, labels).where("held_out").join(labels, "doc_id")
