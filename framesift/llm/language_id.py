@@ -3,7 +3,7 @@
 Each language has a model of its own over the same sorted array of n-gram hashes:
 row i of a table holds the log-probabilities that the languages give to n-gram i.
 A text goes to the language with the lowest cross-entropy per character.  A text that
-fits even that language worse than calibration texts ever did, with some room, is rejected.
+fits even that language far worse than nearly all calibration texts do is rejected.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ DOCS_PER_LANGUAGE = 1500  # expected size of the fitting sample
 SLICE = 1 << 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
 CALIBRATED = 20  # calibration texts that a limit of a language's own takes
-ROOM, LEAST_LIMIT = 1.5, 3.0  # the limit is ROOM times the largest deviation
+QUANTILE, ROOM, LEAST_LIMIT = 0.9, 8.0, 3.0  # the limit is ROOM times this quantile of the deviations
 UNDETERMINED = "und"
 
 
@@ -54,7 +54,7 @@ class LanguageModel:
     chance: list[np.ndarray] = field(default_factory=list)  # their log-probability in each language
     backoff: list[np.ndarray] = field(default_factory=list)  # log-weight of shorter n-grams after a history of n characters
     unseen: float = -12.0
-    usual: np.ndarray | None = None  # mean cross-entropy of each language's own texts
+    usual: np.ndarray | None = None  # median cross-entropy of each language's own texts
     limit: np.ndarray | None = None  # largest accepted deviation from it, scaled by the root of the length
 
     def entropies(self, text: str) -> tuple[np.ndarray, int]:
@@ -153,20 +153,20 @@ def count_grams(numbers: dict[str, int]):
 def rejection_limits(model: LanguageModel, measured: pa.Table) -> tuple[np.ndarray | None, np.ndarray | None]:
     """Usual cross-entropy and limit of each language, from calibration rows (lang, entropy, root of the length).
 
-    Languages with few
+    Medians and quantiles, so that a few mislabelled or garbled texts don't move them.  Languages with few
     calibration texts take the limit of all texts together, and those with none the highest usual value too.
     """
     lang, entropy, root = (measured.column(c).to_numpy() for c in ("lang", "entropy", "root"))
     usual, spread, deviations = {}, {}, []
     for k in np.unique(lang.astype(str)):
         own = lang == k
-        usual[k] = np.mean(entropy[own])
+        usual[k] = np.median(entropy[own])
         deviations.append((entropy[own] - usual[k]) * root[own])
         if own.sum() >= CALIBRATED:
-            spread[k] = np.max(deviations[-1])
+            spread[k] = np.quantile(deviations[-1], QUANTILE)
     if not usual:
         return None, None
-    most, pooled = max(usual.values()), np.max(np.concatenate(deviations))
+    most, pooled = max(usual.values()), np.quantile(np.concatenate(deviations), QUANTILE)
     return (np.array([usual.get(k, most) for k in model.languages]),
             np.array([max(ROOM * spread.get(k, pooled), LEAST_LIMIT) for k in model.languages]))
 

@@ -38,7 +38,7 @@ def test_texts_of_no_language(spark):
     assert identify(docs, fit_languages(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
-@pytest.mark.parametrize("odd", ["rare"])
+@pytest.mark.parametrize("odd", ["mislabelled", "rare"])
 def test_odd_labels_do_not_switch_rejection_off(spark, odd):
     rng = random.Random(3)
     words = {"en": "the quick brown fox jumps over lazy dog and then sleeps".split(), "de": "der schnelle braune fuchs springt über den faulen hund".split()}
