@@ -33,7 +33,7 @@ def test_patterns_equal_plain_expressions(spark):
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, "a@b.c"), (0, texts[0])], "doc_id long, text string")
     for r in personal_data_report(docs).collect():
         want = expected("a@b.c" if r.doc_id is None else texts[r.doc_id])
-        base = [s for s in r.spans.split(",") if s and not s.startswith("secret")]
+        base = [s for s in r.spans.split(",") if s and not s.startswith(("secret", "name", "address"))]
         assert base == want, (r.doc_id, texts[r.doc_id or 0][:200])
         assert r.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest()
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s.startswith(k) for s in want) for k in PATTERNS]
@@ -52,6 +52,21 @@ def test_votes_find_credentials_and_masks_hide_them(spark):
     assert mask_personal_data(docs.limit(0)).count() == personal_data_report(docs.limit(0)).count() == 0
 
 
+def test_short_and_broken_credentials_names_and_addresses_are_hidden(spark):
+    # All people, places and keys are made up for the test.
+    cases = {
+        "so password=hunter2 works": "so password=[SECRET] works", "my password is tr0ub4dor.": "my password is [SECRET].",
+        "secret: ab/cd+ef-gh_ij end": "secret: [SECRET] end", "uuid 3f2b8c1e-9a4d-4e7f-8b6a-1c2d3e4f5a6b end": "uuid [SECRET] end",
+        "key wJa1rXUt/nFE2MI+K7MDENG_bPx5RfiCY end": "key [SECRET] end", "Name: Anna Meyer, 40": "Name: [NAME], 40",
+        "we met Mr. John Smith there": "we met Mr. [NAME] there", "lives at 12 High Street now": "lives at [ADDRESS] now",
+        "wohnt in Hauptstraße 12 dort": "wohnt in [ADDRESS] dort", "habite 5 rue de la Paix ici": "habite [ADDRESS] ici",
+        "The secret of the token is old": "The secret of the token is old", "see 2020/01/some-article-title": "see 2020/01/some-article-title"}
+    usual = [f"{name}{hashlib.md5(bytes([i])).hexdigest()} end" for i in range(20) for name in ("password=", "token: ")]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*cases, *usual])], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_a_labeler_that_guesses_counts_little():
     chance = reliabilities({(1, 1, 0): 300, (1, 1, 1): 300, (0, 0, 1): 500, (0, 0, 0): 500})
     assert min(chance[1, 1, 0], chance[1, 1, 1]) > 0.95 and chance[0, 0, 1] < 0.05
