@@ -14,8 +14,11 @@ from framesift.llm.curve_shards import shard_documents
 from framesift.llm.decontamination import contamination
 from framesift.llm.jaccard_join import near_duplicate_components
 from framesift.llm.language_id import predicted_languages
+from framesift.llm.license_scan import license_report
 from framesift.llm.personal_data import personal_data_report
 from framesift.llm.quality import predicted_quality
+from framesift.llm.ranked_search import ranked_search
+from framesift.llm.spelling_variants import corpus_variants
 from framesift.llm.token_files import stored_token_digests
 from framesift.llm.url_filter import judge_urls
 from framesift.llm.vector_search import top_k
@@ -74,3 +77,18 @@ def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data_report(read_table(spark, tables, "documents"))
+
+
+def licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licenses named or quoted in every document."""
+    return license_report(read_table(spark, tables, "documents"))
+
+
+def spelling_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The frequent words of all documents, each with the spelling that it is a variant of."""
+    return corpus_variants(read_table(spark, tables, "documents"))
+
+
+def documents_for_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that answer each benchmark item's text best."""
+    return ranked_search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
