@@ -35,6 +35,8 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NEVER = 1 << 62
+KNOWN_PAIRS = 200_000  # remembered at once
+PIECE_BYTES = 4 << 20  # of texts encoded at once
 PACKED = [f"<{n}I" for n in range(65)]
 
 
@@ -106,7 +108,7 @@ class ByteBpe:
                 j += 1
 
     def _remember(self, a: int, b: int) -> bool:
-        if len(self.known) >= 1_000_000:
+        if len(self.known) >= KNOWN_PAIRS:
             self.known.clear()
         found = self.known[a, b] = self._together(a, b)
         return found
@@ -159,15 +161,16 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def codec(content: bytes) -> ByteBpe:
     """One codec for each vocabulary that a Python worker meets."""
     return ByteBpe.parse(content)
 
 
-def encode_documents(docs: DataFrame, ranks_file: str, keep: list[str] | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_file: str, keep: list[str] | None = None, decoded: bool = False) -> DataFrame:
     """Append ``token_ids`` (little-endian unsigned 32-bit integers) of every whole ``text``.
 
+    With ``decoded`` also append the bytes that these ids stand for, as proof of the round trip.
     A null or empty text has no ids.  Text that spells a special token is
     ordinary text.  Repeated rows are encoded each; other columns (``keep``, all by
     default) stay.  The rank file, bounded by the vocabulary, is read on the driver and broadcast.
@@ -175,10 +178,15 @@ def encode_documents(docs: DataFrame, ranks_file: str, keep: list[str] | None =
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
 
     def start():
-        encode = codec(ranks.value).encode
-        return lambda batch: [pa.array(map(encode, texts_of(batch)), pa.binary())]
+        bpe = codec(ranks.value)
 
-    return append_columns(docs, start, "token_ids binary", keep)
+        def each(batch: pa.RecordBatch) -> list:
+            ids = [bpe.encode(t) for t in texts_of(batch)]
+            columns = [ids, [bpe.decode(i) for i in ids]] if decoded else [ids]
+            return [pa.array(c, pa.binary()) for c in columns]
+        return each
+
+    return append_columns(docs, start, "token_ids binary, decoded binary" if decoded else "token_ids binary", keep, PIECE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str, keep: list[str] | None = None) -> DataFrame:
@@ -189,12 +197,11 @@ def decode_documents(encoded: DataFrame, ranks_file: str, keep: list[str] | None
         decode = codec(ranks.value).decode
         return lambda batch: [pa.array((decode(x or b"") for x in batch.column("token_ids").to_pylist()), pa.binary())]
 
-    return append_columns(encoded, start, "decoded binary", keep)
+    return append_columns(encoded, start, "decoded binary", keep, PIECE_BYTES)
 
 
 def token_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
-    encoded = encode_documents(docs.select("doc_id", "text"), ranks_file, keep=["doc_id"])
-    return decode_documents(encoded, ranks_file).select(
+    return encode_documents(docs.select("doc_id", "text"), ranks_file, keep=["doc_id"], decoded=True).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -23,7 +23,7 @@ class WordMemo(dict):
     full memo starts anew, which frequent words survive at little cost.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 600_000, longest: int = 48):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 150_000, longest: int = 48):
         super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
 
