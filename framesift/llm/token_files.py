@@ -71,7 +71,7 @@ class Encoder:
                 stop += 1
             parts = [split_words(t) for t in texts[start:stop]]
             wanted = set().union(*(p[1:] for p in parts))
-            new = wanted - self.memo.keys()
+            new = {w for w in wanted if w not in self.memo}
             if self.held + sum(map(len, new)) > MEMO_CHARS:
                 self.memo, self.held, new = {}, 0, wanted
             if new:
