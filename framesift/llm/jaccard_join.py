@@ -32,6 +32,7 @@ BROADCAST_SETS = 1_000_000  # of three numbers each
 ROUNDS = 3
 TRIES = 12  # members of large clusters that a text is compared with in a tile and round
 LARGE_CLUSTER = 10
+PIECE_BYTES = 4 << 20  # of texts whose shingles are held at once
 ORDER_PARTS = np.random.default_rng(5).integers(1, 1 << 63, 4, np.uint64) | np.uint64(1)
 LANES = 16  # 64-bit words of a signature
 WIDE_LANES, LARGE = 128, 1000  # sets of more shingles fill that one up, so they have a wider one too
@@ -115,7 +116,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     def each():
         return lambda batch: [pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"))], pa.list_(pa.int64()))]
 
-    counted = append_columns(sample, each, "shingles array<long>", keep=[]).select(F.explode("shingles").alias("s"))
+    counted = append_columns(sample, each, "shingles array<long>", [], PIECE_BYTES).select(F.explode("shingles").alias("s"))
     rows = counted.groupBy("s").count().where(F.col("count") >= COMMON_DOCS).select("s").toArrow()
     return np.sort(rows.column(0).to_numpy().astype(np.int64).view(np.uint64))
 
@@ -150,7 +151,7 @@ def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     docs = docs.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
     described = saved(append_columns(docs.withColumn("row", F.monotonically_increasing_id()), partial(describe, common, percent),
-                                     NODE, ["doc_id", "text_hash", "row"]), "shingle-sets")
+                                     NODE, ["doc_id", "text_hash", "row"], PIECE_BYTES), "shingle-sets")
     sets = (described.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
             .agg(F.min(F.struct("doc_id", "text_hash", "row")).alias("first")).select("set_id", "first.*"))
     nodes = described.drop("set_id", "doc_id", "text_hash").join(sets, "row")
@@ -181,7 +182,7 @@ def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
         texts = docs.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["set_id"]).select("set_id", "text")
         both = (pairs.join(texts.withColumnsRenamed({"set_id": "x", "text": "text_x"}), "x")
                 .join(texts.withColumnsRenamed({"set_id": "y", "text": "text_y"}), "y"))
-        return saved(append_columns(both, partial(intersect, percent), "linked boolean", ["x", "y"]).where("linked").drop("linked"), "links")
+        return saved(append_columns(both, partial(intersect, percent), "linked boolean", ["x", "y"], PIECE_BYTES).where("linked").drop("linked"), "links")
 
     # Each round compares the members of a tile with two of other clusters, so near copies soon form one cluster.
     a, b, tile = signatures.alias("a"), signatures.alias("b"), Window.partitionBy("key")
