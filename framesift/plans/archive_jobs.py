@@ -7,6 +7,8 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,12 @@ from framesift.functions.columns import sha1_hex
 from framesift.operators import cache as vc
 from framesift.operators import timeline
 from framesift.operators.detect import BrightPlateDetector, run_detector
+from framesift.operators.two_stage import BrightPlateModel, BrightVehicleModel, TwoStageDetector
 from framesift.operators.verdicts import fill_gaps
 from framesift.plans.plate_frames import plate_frames, run_summary
-from framesift.session import checkpoint_dir, scratch_path
-from framesift.sources.tables import read_table
-from framesift.sources.verdict_store import append_verdicts, compact_verdicts
+from framesift.session import checkpoint_dir, lasting_folder, scratch_path
+from framesift.sources.tables import ROW_ADDRESS, read_table, rows_at, with_row_address
+from framesift.sources.verdict_store import VerdictStore, compact_verdicts
 
 DETECTOR_ID = vc.DEFAULT_DETECTOR_ID
 
@@ -32,27 +35,53 @@ def _cache(spark: SparkSession, base: str) -> DataFrame:
 
 
 def archive_frames_for_search(spark: SparkSession, base: str) -> DataFrame:
-    """Archived frames in the search's shape: ``video_id, frame_idx, image_id, payload``."""
-    return _archive(spark, base).select(F.col("video_name").alias("video_id"), "frame_idx", "image_id", "payload")
+    """Archived frames in the search's shape: ``video_id, frame_idx, image_id, payload`` and the row's address."""
+    return with_row_address(_archive(spark, base)).select(
+        F.col("video_name").alias("video_id"), "frame_idx", "image_id", "payload", *ROW_ADDRESS)
+
+
+def verdict_home(spark: SparkSession, base: str, detector: str) -> VerdictStore:
+    """The lasting verdict store of one detector's runs over the tables in ``base``."""
+    tables = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:12]
+    return VerdictStore(spark, lasting_folder(spark, f"verdicts/{tables}/{detector}"))
+
+
+def search_archive(spark: SparkSession, base: str, detector, store: VerdictStore, cached: bool = True) -> DataFrame:
+    """Plate frames of every archived video, with the fresh verdicts kept in ``store`` as the run after the cache's last.
+
+    The run sees the cache as it stood before it.  When it is repeated, the verdicts it stored
+    itself spare it the detector, and the result stays the same.
+    """
+    cache = _cache(spark, base) if cached else None
+    run_id = vc.next_run_id(cache) if cached else 0
+    known = store.verdicts().filter((F.col("run_id") == run_id) & (F.col("detector_id") == DETECTOR_ID))
+    run = plate_frames(archive_frames_for_search(spark, base), detector, cache=cache, detector_id=DETECTOR_ID,
+                       order_key="image_id", known=known.select("sha1", "has_plate"))
+    store.put(run.new_verdicts.select("sha1", "has_plate")
+              .unionByName(run.unreadable.withColumn("has_plate", F.lit(None).cast("boolean"))), DETECTOR_ID, run_id)
+    return run.result.select("video_id", "frame_idx")
 
 
 def plate_frames_cold(spark: SparkSession, base: str) -> DataFrame:
     """Plate frames of every archived video with no cache: detection, inheritance, bridging."""
-    run = plate_frames(archive_frames_for_search(spark, base), BrightPlateDetector(), cache=None,
-                       order_key="image_id")
-    # The fresh verdicts are kept for a cache, as a new run of the detector.
-    append_verdicts(run.new_verdicts, scratch_path(spark, "verdicts"), DETECTOR_ID, 1)
-    return run.result.select("video_id", "frame_idx")
+    return search_archive(spark, base, BrightPlateDetector(), verdict_home(spark, base, "bright-plate"), cached=False)
 
 
 def plate_frames_warm(spark: SparkSession, base: str) -> DataFrame:
-    """Plate frames with the verdict cache; the fresh verdicts are appended under a new run."""
-    cache = _cache(spark, base)
-    run = plate_frames(archive_frames_for_search(spark, base), BrightPlateDetector(), cache=cache,
-                       detector_id=DETECTOR_ID, order_key="image_id")
-    store = scratch_path(spark, "verdicts")
-    append_verdicts(run.new_verdicts, store, DETECTOR_ID, vc.next_run_id(cache))
-    return run.result.select("video_id", "frame_idx")
+    """Plate frames with the verdict cache; the fresh verdicts are stored under a new run."""
+    return search_archive(spark, base, BrightPlateDetector(), verdict_home(spark, base, "bright-plate"))
+
+
+def live_plate_frames(spark: SparkSession, base: str, vehicle_model=None, plate_model=None,
+                      store: VerdictStore | None = None) -> DataFrame:
+    """Plate frames with the verdict cache and the live detector: vehicles first, then plates inside them.
+
+    Pass model factories (e.g. ``two_stage.OnnxModel(path)``) and the store that belongs to them; without them
+    model-free stand-ins run.  Keyframes are shrunk to 853 x 480 before detection.  Payloads that are no images are
+    listed in the store's ``unreadable`` table and never cached.
+    """
+    detector = TwoStageDetector(vehicle_model or BrightVehicleModel(), plate_model or BrightPlateModel())
+    return search_archive(spark, base, detector, store or verdict_home(spark, base, "bright-two-stage"))
 
 
 def resolve_frame_verdicts(spark: SparkSession, base: str) -> DataFrame:
@@ -130,20 +159,19 @@ def detect_pending_keyframes(archived: DataFrame, cache: DataFrame, detector,
                              detector_id: str = DETECTOR_ID) -> DataFrame:
     """Detector verdicts for every distinct keyframe hash the cache lacks, persisted.
 
-    Hashes are de-duplicated before inference (partial aggregation keeps one
-    payload per hash per task), and the verdicts are checkpointed so later
-    actions never re-run the detector.
+    ``archived`` is a table with row addresses: one stored row is picked per pending hash by keys alone and
+    its payload read in place.  The verdicts are checkpointed so later actions never re-run the detector.
     """
     checkpoint_dir(archived.sparkSession)
     keys = archived.filter(F.pmod("frame_idx", F.lit(timeline.KEYFRAME_STRIDE)) == 0)
-    hashed = keys.select(sha1_hex("payload").alias("sha1"), "payload")
-    pending = vc.pending_hashes(hashed, cache, detector_id)
-    images = pending.groupBy("sha1").agg(F.first("payload").alias("payload"))
-    return run_detector(images, detector).checkpoint(eager=True)
+    pending = vc.pending_hashes(keys.select(sha1_hex("payload").alias("sha1"), *ROW_ADDRESS), cache, detector_id)
+    picked = (pending.groupBy("sha1").agg(F.min(F.struct(*ROW_ADDRESS)).alias("_r"))
+              .select("sha1", "_r.*").checkpoint(eager=True))
+    return run_detector(rows_at(archived.select("payload", *ROW_ADDRESS), picked), detector).checkpoint(eager=True)
 
 
 def run_detector_on_keyframes(spark: SparkSession, base: str) -> DataFrame:
-    return detect_pending_keyframes(_archive(spark, base), _cache(spark, base), BrightPlateDetector())
+    return detect_pending_keyframes(with_row_address(_archive(spark, base)), _cache(spark, base), BrightPlateDetector())
 
 
 def upsert_verdict_cache(spark: SparkSession, base: str, new: DataFrame | None = None,
@@ -159,10 +187,10 @@ def upsert_verdict_cache(spark: SparkSession, base: str, new: DataFrame | None =
 
 
 def import_cache_markers(spark: SparkSession, base: str, detector_id: str = DETECTOR_ID) -> DataFrame:
-    """The old marker folder as verdict rows, appended to the verdict store under one new run."""
+    """The old marker folder as verdict rows, kept in the verdict store under one new run."""
     checkpoint_dir(spark)
     verdicts = vc.markers_to_verdicts(read_table(spark, base, "cache_markers")).checkpoint(eager=True)
-    append_verdicts(verdicts, scratch_path(spark, "verdicts"), detector_id, vc.next_run_id(_cache(spark, base)))
+    verdict_home(spark, base, "markers").put(verdicts, detector_id, vc.next_run_id(_cache(spark, base)))
     return verdicts
 
 

@@ -79,6 +79,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/framesift-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` beside the checkpoints, the same in every session that shares ``spark.checkpoint.dir``."""
+    own = checkpoint_dir(spark)
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or own).rstrip('/')}/framesift-{name}"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of a local session.
 

@@ -35,8 +35,7 @@ def test_two_stage_with_stand_in_models(spark):
                                    "image_id long, payload binary")
     got = {r.image_id: r for r in two_stage.detect_two_stage(
         frames, two_stage.WholeFrameVehicleModel(), two_stage.BrightCellPlateModel()).collect()}
-    assert set(got) == {1, 2, 3}
-    assert (got[1]["count"], got[2]["count"], got[3]["count"]) == (0, 1, 0)
+    assert [got[i]["count"] for i in (1, 2, 3, 4)] == [0, 1, 0, None]
     assert got[2].plate_det_id == 0 and got[3].n_regions == 0
 
 
@@ -93,7 +92,8 @@ def test_single_stage_presets(spark, preset, expected):
                                    "image_id long, payload binary")
     got = {r.image_id: r for r in two_stage.detect_single_stage(frames, _TwoBoxModel(preset), preset).collect()}
     assert got[1].n_plates == expected and got[1].has_plate
-    assert got[2].n_plates == 0 and not got[2].has_plate
+    assert got[1].readable and (got[1].width, got[1].height) == (160, 90)
+    assert tuple(got[2]) == (2, False, None, None, None, None)
 
 
 def test_read_images_keeps_bad_files_and_skips_others(spark, tmp_path):
