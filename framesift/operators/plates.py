@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framesift.functions.columns import score_above
+from framesift.functions.columns import iou_struct, score_above
 
 PLATE_THRESHOLD = 0.5
 # Corners of the unit square in output order: top-left, top-right,
@@ -86,3 +86,25 @@ def first_plate_vehicle(candidates: DataFrame, key: str = "image_id") -> DataFra
     return (candidates.groupBy(key)
             .agg(F.count("*").alias("n_candidates"),
                  F.min(F.when(F.col("has_plate"), F.col("det_id"))).alias("plate_det_id")))
+
+
+def distinct_plates(quads: DataFrame, max_iou: float = 0.5, key: str = "image_id") -> DataFrame:
+    """Each plate of a frame once: ``key, plate_no, det_id, score, pts``.
+
+    ``quads`` holds frame-relative quads of all regions of a frame with ``det_id, cell_y, cell_x, score, pts``.  They are
+    visited by descending score, then region, cell and points; one is kept unless its bounding box has an IoU above
+    ``max_iou`` with that of a kept one.  Quads with a missing or non-finite coordinate are dropped.  A frame's
+    quads are bounded by its regions' grids, so each frame is handled in one array expression.
+    """
+    finite = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+    sound = F.coalesce(F.forall("pts", lambda p: finite(p["x"]) & finite(p["y"])), F.lit(False))
+    side = lambda pick, axis: pick(F.transform("pts", lambda p: p[axis]))
+    box = [side(F.array_min, "x").alias("x1"), side(F.array_min, "y").alias("y1"),
+           side(F.array_max, "x").alias("x2"), side(F.array_max, "y").alias("y2")]
+    packed = F.struct((-F.col("score")).alias("_neg"), "det_id", "cell_y", "cell_x", "pts", "score", *box)
+    frames = quads.filter(sound).groupBy(key).agg(F.sort_array(F.collect_list(packed)).alias("_quads"))
+    none = F.array().cast(frames.schema["_quads"].dataType)
+    kept = F.aggregate("_quads", none, lambda kept, q: F.when(
+        F.exists(kept, lambda k: F.coalesce(iou_struct(k, q) > max_iou, F.lit(False))), kept).otherwise(F.concat(kept, F.array(q))))
+    return frames.select(key, F.posexplode(kept).alias("_at", "_q")).select(
+        key, (F.col("_at") + 1).alias("plate_no"), "_q.det_id", "_q.score", "_q.pts")

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framesift.functions.columns import iou
+from framesift.functions.joins import join_checked
 from framesift.operators.plates import corner_offsets
+from framesift.operators.running import running_totals
 
 TARGET_DIM = 208
 TARGET_STRIDE = 16
@@ -93,19 +95,17 @@ def detection_loss(cells: DataFrame, targets: DataFrame, keys=("image_id", "det_
 def sample_batches(samples: DataFrame, n_batches: int, size: int, seed: int, key: str = "image_id") -> DataFrame:
     """``n_batches x size`` draws, uniform with replacement, of ``key`` values.
 
-    Samples get a dense index in ``key`` order (a distributed sort and
-    ``zipWithIndex``), so the draw depends only on the seed and the set of
-    samples, never on partitioning.  Draw ``i`` picks index
-    ``pmod(xxhash64(seed, i), N)``; the draws are a parameter-sized table
-    and are broadcast to the indexed samples.
+    Samples get a dense index in ``key`` order, so the draw depends only on
+    the seed and the set of samples, never on partitioning.  Draw ``i`` picks index
+    ``pmod(xxhash64(seed, i), N)``.
     """
     spark = samples.sparkSession
-    ordered = samples.select(key).distinct().orderBy(key)
-    indexed = ordered.rdd.zipWithIndex().map(lambda t: (t[0][0], t[1])).toDF([key, "_idx"])
+    ordered = samples.select(key).distinct().withColumn("_all", F.lit(0))
+    indexed = running_totals(ordered, ["_all"], [F.col(key).asc()], {"_idx": F.lit(1)}).select(key, (F.col("_idx") - 1).alias("_idx"))
     n = indexed.count()
     if n == 0:
         return spark.createDataFrame([], f"batch_no int, slot int, {key} long")
     draws = spark.range(n_batches * size).select(
         (F.col("id") / size).cast("int").alias("batch_no"), F.pmod(F.col("id"), F.lit(size)).cast("int").alias("slot"),
         F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(n)).alias("_idx"))
-    return indexed.join(F.broadcast(draws), "_idx").select("batch_no", "slot", key)
+    return join_checked(indexed, draws, "_idx", "inner", n_batches * size).select("batch_no", "slot", key)

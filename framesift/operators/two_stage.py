@@ -273,8 +273,8 @@ def run_model_rows(frames: DataFrame, model, preset: str, decoder=decode_image)
                 [batch.column("image_id"), pa.array(ws, pa.int32()), pa.array(hs, pa.int32()),
                  pa.array(rows, pa.list_(pa.list_(pa.float32())))], names=["image_id", "W", "H", "rows"])
     wanted = ["payload"] if "payload" in frames.columns else ["height", "width", "n_channels", "data"]
-    return frames.select(F.col("image_id").cast("long").alias("image_id"), *wanted).mapInArrow(
-        run, "image_id long, W int, H int, rows array<array<float>>")
+    kind = frames.schema["image_id"].dataType.simpleString()
+    return frames.select("image_id", *wanted).mapInArrow(run, f"image_id {kind}, W int, H int, rows array<array<float>>")
 
 
 def detect_single_stage(frames: DataFrame, model, preset: str = "ssd", decoder=decode_image) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from framesift.functions.columns import VEHICLE_CLASSES, score_above
 from framesift.operators import boxes as bx
 from framesift.operators import plates, ranking, spatial
+from framesift.operators.evaluation import evaluate_classes
+from framesift.sources import labels
 from framesift.sources.tables import read_table
 
 
@@ -79,6 +81,21 @@ def plate_quads_in_frame(spark: SparkSession, base: str) -> DataFrame:
         "image_id", "det_id", "cell_y", "cell_x", "pts")
 
 
+def locate_plates(spark: SparkSession, base: str) -> DataFrame:
+    """Where the plates of each archived frame are: outlines of all vehicle regions in frame coordinates, each plate once."""
+    quads = plates.decode_plate_quads(read_table(spark, base, "plate_cells"))
+    found = plates.distinct_plates(plates.to_frame_coords(quads, detections(spark, base)))
+    frames = read_table(spark, base, "archived_frames").select("image_id", "video_name", "frame_idx").dropDuplicates(["image_id"])
+    return found.join(frames, "image_id").select("image_id", "plate_no", "video_name", "frame_idx", "det_id", "score", "pts")
+
+
+def evaluate_detections(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall and average precision of the vehicle detector per class, on the images that have a label file."""
+    files = read_table(spark, base, "box_label_files")
+    labelled = files.select(labels.image_id_of(F.col("path")).alias("image_id")).distinct()
+    return evaluate_classes(detections(spark, base).join(labelled, "image_id", "left_semi"), labels.read_box_labels(files))
+
+
 def region_plate_presence(spark: SparkSession, base: str) -> DataFrame:
     """Per vehicle region: plate found, cells above 0.5, best p_obj."""
     return plates.plate_presence(read_table(spark, base, "plate_cells")).select(

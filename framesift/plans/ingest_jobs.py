@@ -164,3 +164,8 @@ def plate_frames_from_captures(spark: SparkSession, base: str) -> DataFrame:
     run = plate_frames(frames, BrightPlateDetector(), cache=cache, detector_id=DETECTOR_ID, video="video_id")
     _publish_run(spark, run, cache, frames.select("video_id"), "captures-publish")
     return run.result.select("video_id", "frame_idx")
+
+
+def audit_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Whether every completed upload's frames have all arrived intact."""
+    return uploads.audit_uploads(read_table(spark, base, "uploads"), _landing(spark, base))

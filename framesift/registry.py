@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from framesift.plans import archive_jobs, detection_jobs, image_jobs, ingest_jobs, stream_jobs, training_jobs
+from framesift.plans.detection_runs import nightly_detection_runs
 
 JOBS = {
     # Frame archive, verdict cache and plate-frame search.
     "plate_frames_cold": archive_jobs.plate_frames_cold,
     "plate_frames_warm": archive_jobs.plate_frames_warm,
+    "live_plate_frames": archive_jobs.live_plate_frames,
+    "nightly_detection_runs": nightly_detection_runs,
     "resolve_frame_verdicts": archive_jobs.resolve_frame_verdicts,
     "plate_run_summary": archive_jobs.plate_run_summary,
     "archived_plate_frames_from_cache": archive_jobs.archived_plate_frames_from_cache,
@@ -28,6 +31,8 @@ JOBS = {
     "plate_input_sizes_wide": detection_jobs.plate_input_sizes_wide,
     "plate_quads": detection_jobs.plate_quads,
     "plate_quads_in_frame": detection_jobs.plate_quads_in_frame,
+    "locate_plates": detection_jobs.locate_plates,
+    "evaluate_detections": detection_jobs.evaluate_detections,
     "region_plate_presence": detection_jobs.region_plate_presence,
     "two_stage_plate_verdicts": detection_jobs.two_stage_plate_verdicts,
     "ssd_plate_counts": detection_jobs.ssd_plate_counts,
@@ -41,6 +46,7 @@ JOBS = {
     "scan_landing_bags": ingest_jobs.scan_landing_bags,
     "unpack_landing_bags": ingest_jobs.unpack_landing_bags,
     "latest_uploads": ingest_jobs.latest_uploads,
+    "audit_uploads": ingest_jobs.audit_uploads,
     "ingest_landing_bags": ingest_jobs.ingest_landing_bags,
     "ingest_capture_files": ingest_jobs.ingest_capture_files,
     "repack_archived_bags": ingest_jobs.repack_archived_bags,
