@@ -32,6 +32,7 @@ BROADCAST_SETS = 1_000_000  # of three numbers each
 ROUNDS = 3
 TRIES = 12  # members of large clusters that a text is compared with in a tile and round
 LARGE_CLUSTER = 10
+HEAD = 8  # first shingles by which two texts know where they meet first
 PIECE_BYTES = 4 << 20  # of texts whose shingles are held at once
 ORDER_PARTS = np.random.default_rng(5).integers(1, 1 << 63, 4, np.uint64) | np.uint64(1)
 LANES = 16  # 64-bit words of a signature
@@ -97,8 +98,7 @@ def describe(common, percent: int):
             else:
                 order >>= np.uint64(1)
             first = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
-            keys.append(np.sort(order)[:first].view(np.int64) if first >= len(s) else
-                        np.partition(order, first - 1)[:first].view(np.int64))
+            keys.append(np.sort(order if first >= len(s) else np.partition(order, first - 1)[:first]).view(np.int64))
         sizes = np.array([len(k) for k in keys], np.int64)
         flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
         return [set_ids(sets).view(np.int64), pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), flat),
@@ -166,7 +166,8 @@ def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     members = members.select("key", band.alias("band"), "set_id").join(nodes.select("set_id", "likeness"), "set_id")
     members = saved(members, "tiles")
     met = members.select("set_id").distinct()
-    signatures = saved(nodes.select("set_id", "wide", *SIGNATURE).join(met, "set_id"), "signatures")
+    head = F.slice("keys", 1, HEAD).alias("head")
+    signatures = saved(nodes.select("set_id", "wide", head, *SIGNATURE).join(met, "set_id"), "signatures")
     wide = signatures.where("wide is not null").select("set_id", "n_shingles", "wide")
     signatures = signatures.drop("wide")
 
@@ -214,10 +215,14 @@ def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
                   .withColumns({"below": others(-1), "within": others(0), "above": others(1)}).where("below or within or above"))
     members = saved(placed.drop("likeness", "large").join(signatures, "set_id"), "members")
 
+    # Similar texts share many tiles; one of them is enough: the smallest that is among the first of both.
+    met_before = F.array_min(F.array_intersect("a.head", "b.head")) < F.col("a.key")
+
     def across(smaller: DataFrame, larger: DataFrame) -> DataFrame:
         return smaller.alias("a").join(larger.alias("b"), F.expr(
             "a.key = b.key and a.band = b.band and a.cluster != b.cluster"
-            " and (a.n_shingles < b.n_shingles or a.n_shingles = b.n_shingles and a.set_id < b.set_id)") & may_link(percent)).select(
+            " and (a.n_shingles < b.n_shingles or a.n_shingles = b.n_shingles and a.set_id < b.set_id)")
+            & may_link(percent) & ~F.coalesce(met_before, F.lit(False))).select(
                 F.col("a.set_id").alias("x"), F.col("b.set_id").alias("y"))
 
     # Similar sizes lie in the same band, whose members are shuffled once for both sides, or in neighbouring ones.
