@@ -43,12 +43,13 @@ def draw_polygon(img: np.ndarray, pts, ink) -> None:
         draw_line(img, a[0], a[1], b[0], b[1], ink)
 
 
-def annotate(frames: DataFrame) -> DataFrame:
+def annotate(frames: DataFrame, decoder=decode_image) -> DataFrame:
     """Draw each frame's ``boxes`` (pixel ``left, top, right, bottom``) and
     ``shapes`` (arrays of fractional points) onto its decoded pixels.
 
     Returns the image table (``image_id, height, width, n_channels, data``)
-    plus ``n_boxes`` and ``n_shapes``; undecodable payloads are dropped.
+    plus ``n_boxes`` and ``n_shapes``; undecodable payloads
+    keep their row, with nulls.
     """
     schema = pa.schema([("image_id", pa.int64()), ("height", pa.int32()), ("width", pa.int32()),
                         ("n_channels", pa.int32()), ("data", pa.binary()), ("n_boxes", pa.int32()),
@@ -61,8 +62,9 @@ def annotate(frames: DataFrame) -> DataFrame:
                                                         batch.column("payload").to_pylist(),
                                                         batch.column("boxes").to_pylist(),
                                                         batch.column("shapes").to_pylist()):
-                pixels = decode_image(payload)
+                pixels = decoder(payload)
                 if pixels is None:
+                    out.append(dict.fromkeys(schema.names) | {"image_id": image_id})
                     continue
                 img = np.array(pixels[:, :, :3] if pixels.shape[2] >= 3 else pixels[:, :, :1])
                 ink = GRAY_INK if img.shape[2] == 1 else COLOUR_INK

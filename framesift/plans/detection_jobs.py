@@ -96,6 +96,14 @@ def evaluate_detections(spark: SparkSession, base: str) -> DataFrame:
     return evaluate_classes(detections(spark, base).join(labelled, "image_id", "left_semi"), labels.read_box_labels(files))
 
 
+def normalize_character_boxes(spark: SparkSession, base: str) -> DataFrame:
+    """Character detections as fractional boxes on their straightened plate picture, with the code point as class."""
+    found = read_table(spark, base, "character_detections").select(
+        "image_id", "plate_no", "char_no", F.col("label").alias("char"), "prob", "box.*", "plate_w", "plate_h")
+    return bx.normalize_center_boxes(found, "plate_w", "plate_h").select(
+        "image_id", "plate_no", "char_no", "class_id", "score", "x1", "y1", "x2", "y2")
+
+
 def region_plate_presence(spark: SparkSession, base: str) -> DataFrame:
     """Per vehicle region: plate found, cells above 0.5, best p_obj."""
     return plates.plate_presence(read_table(spark, base, "plate_cells")).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from framesift.operators import augment, trainer, training
 from framesift.session import checkpoint_dir, scratch_path
 from framesift.sources import labels
-from framesift.sources.tables import read_table
+from framesift.sources.tables import ROW_ADDRESS, read_table, rows_at, with_row_address
 
 # Seed of the default batch draw; callers pass their own for other draws.
 BATCH_SEED = 20180908
@@ -42,9 +42,13 @@ def sample_training_batches(spark: SparkSession, base: str, n_batches: int = 10,
 
 
 def _labelled_frames(spark: SparkSession, base: str) -> DataFrame:
-    """Frames with their 4-point plate outlines; copies of a frame collapse first."""
-    frames = read_table(spark, base, "archived_frames").select("image_id", "payload").dropDuplicates(["image_id"])
-    return frames.join(augment.quads_per_image(_shapes(spark, base)), "image_id")
+    """Frames with their 4-point plate outlines; one stored row of each labelled frame is picked by keys and read in place."""
+    checkpoint_dir(spark)
+    frames = with_row_address(read_table(spark, base, "archived_frames"))
+    picked = (frames.join(augment.quads_per_image(_shapes(spark, base)), "image_id").groupBy("image_id")
+              .agg(F.min(F.struct(*ROW_ADDRESS)).alias("_r"), F.first("shapes").alias("shapes"))
+              .select("_r.*", "shapes").checkpoint(eager=True))
+    return rows_at(frames.select("image_id", "payload", *ROW_ADDRESS), picked).drop(*ROW_ADDRESS)
 
 
 def warp_training_samples(spark: SparkSession, base: str) -> DataFrame:

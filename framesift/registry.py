@@ -31,6 +31,7 @@ JOBS = {
     "plate_input_sizes_wide": detection_jobs.plate_input_sizes_wide,
     "plate_quads": detection_jobs.plate_quads,
     "plate_quads_in_frame": detection_jobs.plate_quads_in_frame,
+    "normalize_character_boxes": detection_jobs.normalize_character_boxes,
     "locate_plates": detection_jobs.locate_plates,
     "evaluate_detections": detection_jobs.evaluate_detections,
     "region_plate_presence": detection_jobs.region_plate_presence,

@@ -472,7 +472,7 @@ def crop_label_regions(folder):
         for y in range(top, bottom):
             for x in range(left, right):
                 if 0 <= x < w and 0 <= y < h:
-                    total += int(gray[y, x])
+                    total += int(gray[y, x]) / 255
                 else:
                     n_out += 1
                     total += 0.5

@@ -9,7 +9,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 os.environ.setdefault("TZ", "UTC")
 
 TABLES = ["archived_frames", "detections", "plate_cells", "verdict_cache", "uploads", "landing_bags",
-          "capture_files", "cache_markers", "box_label_files", "shape_files"]
+          "capture_files", "cache_markers", "box_label_files", "shape_files", "character_detections"]
 
 
 def data_dir(name: str) -> str:
