@@ -7,12 +7,14 @@ payload, and drawing runs in ``mapInArrow`` in the task holding the frame.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from framesift.functions.arrow import BatchBuilder
-from framesift.functions.png import decode_image
+from framesift.functions.png import decode_image, to_gray
 from framesift.operators.images import IMAGE_TABLE
 
 # Outline colours: black on gray frames, green (RGB) on colour frames.
@@ -80,3 +82,38 @@ def annotate(frames: DataFrame, decoder=decode_image) -> DataFrame:
         yield out.take()
     return frames.select("image_id", "payload", "boxes", "shapes").mapInArrow(
         run, IMAGE_TABLE + ", n_boxes int, n_shapes int")
+
+
+def black_out(frames: DataFrame, decoder=decode_image) -> DataFrame:
+    """Gray frames with the inside of each of their ``boxes`` (``x1, y1, x2, y2``, fractions of the frame) set to 0.
+
+    ``frames`` holds ``image_id, payload, boxes``.  Returns ``image_id, width, height, n_hidden`` (pixels inside any box) and
+    ``pixels``, one byte each from the top left.  A pixel that a box touches is hidden.  Undecodable payloads
+    keep their row, with nulls.
+    """
+    schema = pa.schema([("image_id", pa.int64()), ("width", pa.int32()), ("height", pa.int32()), ("n_hidden", pa.int64()), ("pixels", pa.binary())])
+
+    def span(low: float, high: float, size: int) -> slice:
+        # Clamped before rounding: plates may lie far outside the frame.
+        low, high = (min(max(v * size, -1.0), size + 1.0) for v in (low, high))
+        return slice(max(math.floor(low), 0), max(math.ceil(high), 0))
+
+    def run(batches):
+        out = BatchBuilder(schema)
+        for batch in batches:
+            for image_id, payload, boxes in zip(*(batch.column(c).to_pylist() for c in ("image_id", "payload", "boxes"))):
+                decoded = decoder(payload)
+                if decoded is None:
+                    out.append(dict.fromkeys(schema.names) | {"image_id": image_id})
+                    continue
+                gray = np.array(to_gray(decoded))
+                hidden = np.zeros(gray.shape, bool)
+                for b in boxes or []:
+                    hidden[span(b["y1"], b["y2"], gray.shape[0]), span(b["x1"], b["x2"], gray.shape[1])] = True
+                gray[hidden] = 0
+                out.append({"image_id": image_id, "width": gray.shape[1], "height": gray.shape[0],
+                            "n_hidden": int(hidden.sum()), "pixels": gray.tobytes()}, gray.nbytes)
+                if out.full:
+                    yield out.take()
+        yield out.take()
+    return frames.select("image_id", "payload", "boxes").mapInArrow(run, "image_id long, width int, height int, n_hidden long, pixels binary")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framesift.functions.columns import iou_struct, score_above
+from framesift.functions.columns import score_above
+from framesift.operators.ranking import keep_apart
 
 PLATE_THRESHOLD = 0.5
 # Corners of the unit square in output order: top-left, top-right,
@@ -88,6 +89,38 @@ def first_plate_vehicle(candidates: DataFrame, key: str = "image_id") -> DataFra
                  F.min(F.when(F.col("has_plate"), F.col("det_id"))).alias("plate_det_id")))
 
 
+def is_finite(c: F.Column) -> F.Column:
+    """Neither null nor NaN nor infinite."""
+    return F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False))
+
+
+def outline_is_finite(pts: str = "pts") -> F.Column:
+    return F.coalesce(F.forall(pts, lambda p: is_finite(p["x"]) & is_finite(p["y"])), F.lit(False))
+
+
+def outline_box(pts: str = "pts") -> list[F.Column]:
+    """``x1, y1, x2, y2`` of the box around an outline's points."""
+    side = lambda pick, axis: pick(F.transform(pts, lambda p: p[axis]))
+    return [side(F.array_min, "x").alias("x1"), side(F.array_min, "y").alias("y1"),
+            side(F.array_max, "x").alias("x2"), side(F.array_max, "y").alias("y2")]
+
+
+def read_numbers(characters: DataFrame, max_iou: float = 0.5, keys: tuple[str, ...] = ("image_id", "plate_no")) -> DataFrame:
+    """``keys, number``: each plate's characters from left to right.
+
+    ``characters`` holds ``keys, char_no, label, prob`` and ``box`` (centre and size).  Of guesses for one place, boxes with an IoU
+    above ``max_iou``, the most probable stays.  Characters with a NaN probability or an impossible box are left
+    out, and so are plates without any other.
+    """
+    b = F.col("box")
+    sound = ~F.isnan("prob") & is_finite(b.cx) & is_finite(b.cy) & is_finite(b.w) & is_finite(b.h) & (b.w > 0) & (b.h > 0)
+    packed = F.struct((-F.col("prob")).alias("_neg"), "char_no", "label", b.cx.alias("cx"), b.cy.alias("cy"), b.w.alias("w"), b.h.alias("h"),
+                      (b.cx - b.w / 2).alias("x1"), (b.cy - b.h / 2).alias("y1"), (b.cx + b.w / 2).alias("x2"), (b.cy + b.h / 2).alias("y2"))
+    plates = characters.filter(sound).groupBy(*keys).agg(F.sort_array(F.collect_list(packed)).alias("_chars"))
+    kept = F.transform(keep_apart(plates, "_chars", max_iou), lambda c, i: F.struct(c["x1"].alias("left"), i.alias("visit"), c["label"].alias("label")))
+    return plates.select(*keys, F.array_join(F.transform(F.sort_array(kept), lambda c: c["label"]), "").alias("number"))
+
+
 def distinct_plates(quads: DataFrame, max_iou: float = 0.5, key: str = "image_id") -> DataFrame:
     """Each plate of a frame once: ``key, plate_no, det_id, score, pts``.
 
@@ -96,15 +129,7 @@ def distinct_plates(quads: DataFrame, max_iou: float = 0.5, key: str = "image_id
     ``max_iou`` with that of a kept one.  Quads with a missing or non-finite coordinate are dropped.  A frame's
     quads are bounded by its regions' grids, so each frame is handled in one array expression.
     """
-    finite = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
-    sound = F.coalesce(F.forall("pts", lambda p: finite(p["x"]) & finite(p["y"])), F.lit(False))
-    side = lambda pick, axis: pick(F.transform("pts", lambda p: p[axis]))
-    box = [side(F.array_min, "x").alias("x1"), side(F.array_min, "y").alias("y1"),
-           side(F.array_max, "x").alias("x2"), side(F.array_max, "y").alias("y2")]
-    packed = F.struct((-F.col("score")).alias("_neg"), "det_id", "cell_y", "cell_x", "pts", "score", *box)
-    frames = quads.filter(sound).groupBy(key).agg(F.sort_array(F.collect_list(packed)).alias("_quads"))
-    none = F.array().cast(frames.schema["_quads"].dataType)
-    kept = F.aggregate("_quads", none, lambda kept, q: F.when(
-        F.exists(kept, lambda k: F.coalesce(iou_struct(k, q) > max_iou, F.lit(False))), kept).otherwise(F.concat(kept, F.array(q))))
-    return frames.select(key, F.posexplode(kept).alias("_at", "_q")).select(
+    packed = F.struct((-F.col("score")).alias("_neg"), "det_id", "cell_y", "cell_x", "pts", "score", *outline_box())
+    frames = quads.filter(outline_is_finite()).groupBy(key).agg(F.sort_array(F.collect_list(packed)).alias("_quads"))
+    return frames.select(key, F.posexplode(keep_apart(frames, "_quads", max_iou)).alias("_at", "_q")).select(
         key, (F.col("_at") + 1).alias("plate_no"), "_q.det_id", "_q.score", "_q.pts")

@@ -60,6 +60,13 @@ def suppress_overlaps(dets: DataFrame, iou_threshold: float = 0.5, per_class: bo
             .select(*parts, *[F.col(f"_b.{c}").alias(c) for c in fields]))
 
 
+def keep_apart(boxes: DataFrame, column: str, max_iou: float = 0.5) -> F.Column:
+    """Those structs of an array column (with ``x1, y1, x2, y2``), in order, whose IoU with none kept before is above ``max_iou``."""
+    none = F.array().cast(boxes.schema[column].dataType)
+    covered = lambda kept, b: F.exists(kept, lambda k: F.coalesce(iou_struct(k, b) > F.lit(max_iou), F.lit(False)))
+    return F.aggregate(column, none, lambda kept, b: F.when(covered(kept, b), kept).otherwise(F.concat(kept, F.array(b))))
+
+
 def postprocess_candidates(dets: DataFrame, min_score: float = 0.01, per_class_k: int = 100,
                            iou_threshold: float = 0.6, final_k: int = 100, background: int = 0,
                            key: str = "image_id") -> DataFrame:

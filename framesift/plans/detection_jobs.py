@@ -89,6 +89,15 @@ def locate_plates(spark: SparkSession, base: str) -> DataFrame:
     return found.join(frames, "image_id").select("image_id", "plate_no", "video_name", "frame_idx", "det_id", "score", "pts")
 
 
+def read_plate_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """The plate numbers that each video shows, in how many frames, and from which frame to which."""
+    numbers = plates.read_numbers(read_table(spark, base, "character_detections"))
+    frames = read_table(spark, base, "archived_frames").select("image_id", "video_name", "frame_idx").dropDuplicates(["image_id"])
+    shown = numbers.join(frames, "image_id").select("video_name", "number", "frame_idx").distinct()
+    return shown.groupBy("video_name", "number").agg(
+        F.count("*").alias("n_frames"), F.min("frame_idx").alias("first_idx"), F.max("frame_idx").alias("last_idx"))
+
+
 def evaluate_detections(spark: SparkSession, base: str) -> DataFrame:
     """Precision, recall and average precision of the vehicle detector per class, on the images that have a label file."""
     files = read_table(spark, base, "box_label_files")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from framesift.plans import archive_jobs, detection_jobs, image_jobs, ingest_jobs, stream_jobs, training_jobs
 from framesift.plans.detection_runs import nightly_detection_runs
+from framesift.plans.stride_comparison import compare_keyframe_strides
 
 JOBS = {
     # Frame archive, verdict cache and plate-frame search.
@@ -33,6 +34,9 @@ JOBS = {
     "plate_quads_in_frame": detection_jobs.plate_quads_in_frame,
     "normalize_character_boxes": detection_jobs.normalize_character_boxes,
     "locate_plates": detection_jobs.locate_plates,
+    "read_plate_numbers": detection_jobs.read_plate_numbers,
+    "redact_plates": image_jobs.redact_plates,
+    "compare_keyframe_strides": compare_keyframe_strides,
     "evaluate_detections": detection_jobs.evaluate_detections,
     "region_plate_presence": detection_jobs.region_plate_presence,
     "two_stage_plate_verdicts": detection_jobs.two_stage_plate_verdicts,
