@@ -15,7 +15,7 @@ READS_BYTES = {"fingerprint_frames", "frame_cache_lookup", "pending_keyframes",
                "ingest_landing_bags", "decode_frame_images", "fit_frames", "crop_vehicle_regions",
                "crop_label_regions", "frame_tensors", "contour_boxes", "detect_edges", "annotate_frames",
                "detect_plates_with_models", "warp_training_samples", "augment_training_samples",
-               "ingest_capture_files", "scan_landing_bags", "import_cache_markers"}
+               "ingest_capture_files", "scan_landing_bags", "import_cache_markers", "audit_uploads"}
 
 
 def _plan(df) -> str:
