@@ -13,6 +13,7 @@ from framesift.functions.columns import VEHICLE_CLASSES, score_above
 from framesift.operators import boxes as bx
 from framesift.operators import plates, ranking, spatial
 from framesift.operators.evaluation import evaluate_classes
+from framesift.operators.tracks import track_boxes
 from framesift.sources import labels
 from framesift.sources.tables import read_table
 
@@ -213,3 +214,9 @@ def yolo_plate_counts(spark: SparkSession, base: str) -> DataFrame:
     n = F.coalesce("n_plates", F.lit(0)).cast("long")
     return frame_ids(spark, base).join(counts, "image_id", "left").select("image_id", n.alias("n_plates"),
                                                                          (n > 0).alias("has_plate"))
+
+
+def track_vehicles(spark: SparkSession, base: str) -> DataFrame:
+    """Vehicles followed from frame to frame on fixed cameras, so that traffic is counted in vehicles, not boxes."""
+    return track_boxes(bx.filter_detections(bx.flatten_boxes(read_table(spark, base, "camera_boxes")))).select(
+        "first_box_id", "video_name", "first_idx", "last_idx", "n_boxes", "class_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from framesift.operators import boxes as bx
 from framesift.operators import cache as vc
+from framesift.operators.repeats import repeated_footage
 from framesift.operators.timeline import distinct_frames
 from framesift.plans.archive_jobs import DETECTOR_ID, cached_plate_frames
 from framesift.plans.plate_frames import plate_frames
@@ -169,3 +170,8 @@ def plate_frames_from_captures(spark: SparkSession, base: str) -> DataFrame:
 def audit_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Whether every completed upload's frames have all arrived intact."""
     return uploads.audit_uploads(read_table(spark, base, "uploads"), _landing(spark, base))
+
+
+def find_repeated_footage(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of uploads that hold the same stretch of footage, whatever their names."""
+    return repeated_footage(uploads.received_frames(read_table(spark, base, "uploads"), _landing(spark, base)))

@@ -38,6 +38,7 @@ JOBS = {
     "redact_plates": image_jobs.redact_plates,
     "compare_keyframe_strides": compare_keyframe_strides,
     "evaluate_detections": detection_jobs.evaluate_detections,
+    "track_vehicles": detection_jobs.track_vehicles,
     "region_plate_presence": detection_jobs.region_plate_presence,
     "two_stage_plate_verdicts": detection_jobs.two_stage_plate_verdicts,
     "ssd_plate_counts": detection_jobs.ssd_plate_counts,
@@ -52,6 +53,7 @@ JOBS = {
     "unpack_landing_bags": ingest_jobs.unpack_landing_bags,
     "latest_uploads": ingest_jobs.latest_uploads,
     "audit_uploads": ingest_jobs.audit_uploads,
+    "find_repeated_footage": ingest_jobs.find_repeated_footage,
     "ingest_landing_bags": ingest_jobs.ingest_landing_bags,
     "ingest_capture_files": ingest_jobs.ingest_capture_files,
     "repack_archived_bags": ingest_jobs.repack_archived_bags,
