@@ -26,8 +26,11 @@ EPOCHS, BATCH, RATE = 14, 64, 0.01
 
 
 def symbols(text: bytes) -> np.ndarray:
-    """Bytes, plus 256 where the last eight equal the eight some 3 to 24 bytes before."""
-    data = np.frombuffer(text.ljust(WIDTH, b"\0"), np.uint8)
+    """Bytes, plus 256 where the last eight equal the eight some 3 to 24 bytes before.
+
+    Zero bytes follow up to a whole stride, so that the filters reach the last byte.
+    """
+    data = np.frombuffer(text.ljust(max(WIDTH, -(-len(text) // STRIDE) * STRIDE), b"\0"), np.uint8)
     eights = np.ndarray((len(data) - 7,), "<u8", data.tobytes(), 0, (1,))
     again = np.zeros(len(data), bool)
     for p in PERIODS:

@@ -3,11 +3,12 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from framesift.llm.language_id import fit_languages, identify, in_known_languages, predicted_languages
-from framesift.llm.quality import predicted_quality
+from framesift.llm.quality import QualityNet, predicted_quality
 
 DATA = os.environ["TEST_DATA_DIR"]
 
@@ -62,6 +63,27 @@ def test_quality_of_held_out_documents(spark):
     assert min(right.values()) > 0.9, right
 
 
+def test_scores_follow_from_every_byte():
+    """Against a loop over filter places and chunks; texts of any length, so that some end inside a stride."""
+    rng = np.random.default_rng(5)
+    net = QualityNet(rng.normal(0, 1, (8, 512, 16)).astype(np.float32), rng.normal(0, 1, 16), rng.normal(0, 0.1, 32), 0.2)
+
+    def plain(text):
+        data = text.encode() + b"\0" * (-len(text.encode()) % 4)
+        data += b"\0" * (8 - len(data))
+        again = {j for i in range(len(data) - 7) for p in range(3, 25) if i >= p and data[i:i + 8] == data[i - p:i - p + 8] for j in [i + 7]}
+        places = [sum(net.filters[k][data[i + k] + 256 * (i + k in again)].astype(float) for k in range(8)) for i in range(0, len(data) - 7, 4)]
+        starts = [0, *range(64, len(places) - 64, 64)]
+        pooled = [np.maximum(np.max(places[s:s + 128], axis=0) + net.bias, 0) for s in starts]
+        return 1 / (1 + np.exp(-(net.weights @ np.r_[np.mean(pooled, axis=0), np.max(pooled, axis=0)] + net.offset)))
+
+    words = ["good", "text", "é", "again again again again again", "\n", "1234"]
+    for n in [0, 1, 2, 3, 5, 50, 51, 120, 200, 301]:
+        text = " ".join(rng.choice(words, n))
+        assert abs(net.score(text) - plain(text)) < 1e-4, n
+    assert net.score("12345678abc") != net.score("12345678xyz")
+
+
 def test_quality_with_odd_rows(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate([None, "", "a", "good text " * 9, "x" * 3_000_000])] + [(None, "b", 1)],
                                  "doc_id long, text string, score int")
