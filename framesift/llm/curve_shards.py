@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framesift.llm.saved import saved
+from framesift.operators.running import running_totals
 
 BITS = 6
 
@@ -40,15 +41,23 @@ def hilbert_index(levels: list[str], bits: int = BITS) -> Column:
 
 
 def sortable(df: DataFrame, column: str) -> Column:
-    """A number that sorts like the column; of strings the first seven bytes count.  Null sorts first."""
+    """The column's whole strings, or its values as numbers.  Null sorts first, and so does NaN."""
     if dict(df.dtypes)[column] == "string":
-        start = F.rpad(F.hex(F.substring(F.encode(column, "utf-8"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
+        return F.coalesce(column, F.lit(""))
     return F.coalesce(F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double")), F.lit(float("-inf")))
 
 
-def bounds_below(column: str, bounds: list[float]) -> Column:
-    return F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<double>"), lambda b: b < F.col(column)))
+def string_quantiles(df: DataFrame, column: str, parts: int) -> list[str]:
+    """Values at which the sorted rows pass another ``parts``-th of their number, from counts of all distinct values."""
+    values = df.groupBy(column).agg(F.count("*").alias("rows")).withColumn("all", F.lit(0))
+    totals = saved(running_totals(values, ["all"], [F.col(column).asc()], {"upto": F.col("rows")}), "value-ranks")
+    total = totals.agg(F.max("upto")).first()[0] or 1
+    passed = f"upto * {parts} div {total} > (upto - rows) * {parts} div {total}"
+    return [r[0] for r in totals.where(passed).select(column).collect()]
+
+
+def bounds_below(column: str, bounds: list, kind: str) -> Column:
+    return F.size(F.filter(F.array(*map(F.lit, bounds)).cast(f"array<{kind}>"), lambda b: b < F.col(column)))
 
 
 def curve_order(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
@@ -57,9 +66,12 @@ def curve_order(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataF
     levels = [f"level {i}" for i in range(len(dimensions))]
     df = df.withColumns({k: sortable(df, c) for k, c in zip(keys, dimensions)})
     cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
-    found = df.agg(*(F.percentile_approx(k, cuts, 2000).alias(k) for k in keys)).first()
+    kinds = dict(df.dtypes)
+    numbers = [k for k in keys if kinds[k] == "double"]
+    found = df.agg(F.count("*"), *(F.percentile_approx(k, cuts, 2000).alias(k) for k in numbers)).first().asDict()
+    found |= {k: string_quantiles(df, k, 1 << bits) for k in keys if k not in numbers}
     for k, level in zip(keys, levels):
-        df = df.withColumn(level, bounds_below(k, sorted(set(found[k] or []))))
+        df = df.withColumn(level, bounds_below(k, sorted(set(found[k] or [])), kinds[k]))
     return df.withColumn("curve", hilbert_index([f"`{x}`" for x in levels], bits)).drop(*keys, *levels)
 
 
@@ -78,29 +90,32 @@ def number_in_order(df: DataFrame, order: list[str]) -> DataFrame:
     return placed.join(F.broadcast(parts), "part").withColumn("position", F.col("before") + F.col("id")).drop("part", "id", "before")
 
 
-def shard_documents(docs: DataFrame, shards: int = 40, dimensions: tuple[str, ...] = ("source", "lang", "size")) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 40, dimensions: tuple[str, ...] = ("source", "lang", "size"),
+                    whole: bool = False) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``law``, ``shard``, ``slot`` and ``grown_shard`` of every document.
 
     Shards hold numbers of rows that are at most one apart (law ``rows``); ``slot`` counts from 0 in each along the curve.
     ``size`` is the text's UTF-8 bytes plus 16; a null text has none and the checksum of no bytes.
     Equal cells are ordered by a hash of doc_id and text; identical rows stand side by side.
     A new shard would move rows between all others, so ``grown_shard`` is null.
+    With ``whole``, the rows carry their document along, as struct ``document``.
     """
+    carried = ["document"] if whole else []
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", *(c for c in ("source", "lang") if c in dimensions), (F.octet_length(text) + 16).cast("long").alias("size"),
-                       F.crc32(text).alias("text_crc32")).withColumn("tie", F.xxhash64("doc_id", "text_crc32"))
-    placed = number_in_order(curve_order(rows, list(dimensions)).select("doc_id", "size", "text_crc32", "curve", "tie"),
-                             ["curve", "tie", "doc_id", "text_crc32"])
+    rows = docs.select(*(F.struct(*docs.columns).alias(c) for c in carried), "doc_id", *(c for c in ("source", "lang") if c in dimensions), (F.octet_length(text) + 16).cast("long").alias("size"),
+                       F.crc32(text).alias("text_crc32")).withColumns({"tie": F.xxhash64("doc_id", "text_crc32"), "row": F.monotonically_increasing_id()})
+    placed = number_in_order(curve_order(rows, list(dimensions)).select("doc_id", "size", "text_crc32", "curve", "tie", "row", *carried),
+                             ["curve", "tie", "doc_id", "text_crc32", "row"])
     # The first (total % shards) shards hold one row more.
     return placed.withColumns({"least": F.expr(f"total div {shards}"), "longer": F.expr(f"total % {shards}")}).withColumn(
         "shard", F.expr("if(position < longer * (least + 1), position div (least + 1), longer + (position - longer * (least + 1)) div greatest(least, 1))")
     ).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
              (F.col("position") - F.col("shard") * F.col("least") - F.least("shard", "longer")).alias("slot"),
-             F.lit(None).cast("int").alias("grown_shard"))
+             F.lit(None).cast("int").alias("grown_shard"), *carried)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 40) -> None:
-    """Write the documents as folders ``shard=<n>``, each in the order of the curve; doc_id must be unique and not null."""
-    placed = shard_documents(docs, shards).select("doc_id", "shard", "slot")
-    (docs.drop("shard", "slot").join(placed, "doc_id").repartition(shards, "shard").sortWithinPartitions("shard", "slot")
-     .drop("slot").write.partitionBy("shard").parquet(path))
+    """Write the documents as folders ``shard=<n>``, each in the order of the curve; a column ``shard`` of their own is left out."""
+    placed = shard_documents(docs, shards, whole=True).repartition(shards, "shard").sortWithinPartitions("shard", "slot")
+    kept = [F.col(f"document.`{c}`") for c in docs.columns if c.lower() != "shard"]
+    placed.select(*kept, "shard").write.partitionBy("shard").parquet(path)
