@@ -21,7 +21,7 @@ from framesift.llm.batches import append_columns
 from framesift.llm.saved import saved
 
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-LONGEST_WORD = 24
+PIECE = 24  # letters by which names and words find each other
 BUCKETS = 1 << 18  # of word hashes, so that the classifier's size is bounded
 TOKENS = re.compile(r"[^\W\d_]+|[0-9]+")
 
@@ -46,11 +46,13 @@ def rule_for(rules) -> Column:
 
 
 def split_name(name: str, cost: dict[str, float], unknown: float) -> list[str]:
-    """The most likely split into words (Viterbi); an unknown piece costs ``unknown`` for each letter."""
-    best = [(0.0, 0)]
+    """The most likely split into words (Viterbi); an unknown stretch, one piece, costs ``unknown`` for each letter and once more."""
+    sizes = sorted({len(w) for w in cost}, reverse=True)
+    best, stretch = [(0.0, 0)], (math.inf, 0)  # the best split up to each place, and the best that ends in an unknown stretch
     for end in range(1, len(name) + 1):
-        best.append(min((best[start][0] + cost.get(name[start:end], unknown * (end - start + 1)), start)
-                        for start in range(max(0, end - LONGEST_WORD), end)))
+        stretch = min((stretch[0] + unknown, stretch[1]), (best[end - 1][0] + 2 * unknown, end - 1))
+        words = ((best[end - n][0] + cost[name[end - n:end]], end - n) for n in sizes if n <= end and name[end - n:end] in cost)
+        best.append(min([stretch, *words]))
     out, end = [], len(name)
     while end:
         out.append(name[best[end][1]:end])
@@ -59,27 +61,35 @@ def split_name(name: str, cost: dict[str, float], unknown: float) -> list[str]:
 
 
 def segment_hosts(hosts: DataFrame, texts: DataFrame) -> DataFrame:
-    """``host`` and ``words`` for each distinct host, by word counts over all of ``texts`` (column text, may hold tags)."""
-    names = F.filter(F.split("host", r"[^\p{L}]+"), lambda x: F.length(x) > 0)
-    hosts = hosts.select("host").distinct()
-    pieces = hosts.select("host", F.explode(names).alias("name")).select("host", F.explode(F.expr(
-        f"""flatten(transform(sequence(1, length(name)), i -> transform(
-            sequence(1, least({LONGEST_WORD}, length(name) - i + 1)), n -> substring(name, i, n))))""")).alias("word")).distinct()
+    """``host`` and ``words`` for each distinct host, by word counts over all of ``texts`` (column text, may hold tags).
+
+    Each distinct name between dots, digits and the like is split once, however many hosts hold it.  Names find words by pieces
+    of up to PIECE letters; a longer word is found by its start.
+    """
+    hosts = hosts.select("host").distinct().select("host", F.posexplode(F.split("host", r"[^\p{L}]+")).alias("at", "name"))
+    names = hosts.select("name").distinct()
+    pieces = names.where("name != ''").select("name", F.explode(F.expr(
+        f"""array_distinct(flatten(transform(sequence(1, length(name)), i -> transform(
+            sequence(1, least({PIECE}, length(name) - i + 1)), n -> substring(name, i, n)))))""")).alias("piece"))
     visible = F.lower(F.regexp_replace("text", r"<[^>]*>", " "))
     words = texts.select(F.explode(F.regexp_extract_all(visible, F.lit(r"\p{L}+"), 0)).alias("word")).groupBy("word").count()
+    words = saved(words, "word-counts")
     total = math.log(1 + (words.agg(F.sum("count")).first()[0] or 0))
-    known = pieces.join(words, "word").groupBy("host").agg(F.collect_list(F.struct("word", "count")).alias("known"))
+    found = pieces.join(words.withColumn("piece", F.substring("word", 1, PIECE)), "piece").where(F.contains("name", "word"))
+    known = found.groupBy("name").agg(F.collect_list(F.struct("word", "count")).alias("known"))
 
     def each():
         def split(batch: pa.RecordBatch) -> list:
             out = []
-            for host, found in zip(batch.column("host").to_pylist(), batch.column("known").to_pylist()):
+            for name, found in zip(batch.column("name").to_pylist(), batch.column("known").to_pylist()):
                 cost = {w["word"]: total - math.log(w["count"]) for w in found or ()}
-                out.append([w for name in re.findall(r"[^\W\d_]+", host or "") for w in split_name(name, cost, total + 1)])
+                out.append(split_name(name, cost, total + 1))
             return [pa.array(out, pa.list_(pa.string()))]
         return split
 
-    return append_columns(hosts.join(known, "host", "left"), each, "words array<string>", ["host"])
+    split = append_columns(names.join(known, "name", "left"), each, "words array<string>", ["name"])
+    in_order = F.sort_array(F.collect_list(F.struct("at", "words")))
+    return hosts.join(split, "name").groupBy("host").agg(F.flatten(F.transform(in_order, lambda x: x["words"])).alias("words"))
 
 
 def bucket_counts(words: list[str], path: str) -> Counter:

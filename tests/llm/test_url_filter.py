@@ -24,6 +24,20 @@ def test_split_takes_the_most_likely_words():
     assert split_name("xqz", {}, 10.0) == ["xqz"] and split_name("", {}, 1.0) == []
 
 
+def test_unknown_stretches_stay_whole_however_long():
+    cost = {"red": 2.0, "shoes": 3.0, "q" * 40: 5.0}
+    unknown = "xyz" * 20
+    assert split_name(f"red{unknown}shoes", cost, 10.0) == ["red", unknown, "shoes"]
+    assert split_name("shoes" + "q" * 40 + "red", cost, 10.0) == ["shoes", "q" * 40, "red"]
+
+
+def test_long_words_of_the_texts_are_found(spark):
+    long = "donaudampfschifffahrtsgesellschaft"
+    hosts = spark.createDataFrame([(f"red{long}.1.com",), ("1.2.3.4",)], "host string")
+    texts = spark.createDataFrame([(f"red {long} {long}skapitän com",)], "text string")
+    assert {r.host: r.words for r in segment_hosts(hosts, texts).collect()} == {f"red{long}.1.com": ["red", long, "com"], "1.2.3.4": []}
+
+
 def test_hosts_are_split_by_the_texts_words(spark):
     texts = spark.createDataFrame([("<b>Red</b> shoes and red hats",), ("shoes",), (None,)], "text string")
     hosts = spark.createDataFrame([("redshoes.example.com",), ("redshoes.example.com",), ("hats-2.org",)], "host string")
