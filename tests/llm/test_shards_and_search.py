@@ -5,7 +5,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from framesift.llm.curve_shards import hilbert_index, shard_documents, write_shards
+from framesift.llm.curve_shards import curve_order, hilbert_index, shard_documents, write_shards
 from framesift.llm.vector_search import top_k
 
 
@@ -38,6 +38,23 @@ def test_shards_are_even_gapless_and_narrow(spark, tmp_path):
     assert sum(r.langs * r.sources for r in files) < 0.75 * 8 * 60
 
 
+def test_levels_follow_whole_strings(spark):
+    """Sources that differ late only, one of them with a third of the rows."""
+    rows = [(f"https://www.example.com/feeds/{i % 64 if i % 3 else 7:02}",) for i in range(3000)] + [(None,)] * 5
+    got = curve_order(spark.createDataFrame(rows, "source string"), ["source"]).groupBy("source").agg(
+        F.min("curve").alias("low"), F.max("curve").alias("high")).orderBy("source").collect()
+    assert all(r.low == r.high for r in got) and [r.low for r in got] == sorted(r.low for r in got)
+    assert len({r.low for r in got}) > 30
+
+
+def test_written_shards_hold_every_row(spark, tmp_path):
+    rows = [(1, "a", "en", "s", 9), (1, "a", "en", "s", 9), (1, "b", None, None, 9), (None, None, None, None, None), (None, "c" * 70_000, "de", "t", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, slot int")
+    write_shards(docs, str(tmp_path / "shards"), 3)
+    got = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(map(repr, got.drop("shard").collect())) == sorted(map(repr, docs.collect()))
+
+
 def test_few_repeated_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a", "en", "s")] * 3, "doc_id long, text string, lang string, source string")
     assert sorted((r.shard, r.slot) for r in shard_documents(docs).collect()) == [(0, 0), (1, 0), (2, 0)]
