@@ -36,8 +36,10 @@ def scan_landing_bags(spark: SparkSession, base: str) -> DataFrame:
 def unpack_landing_bags(spark: SparkSession, base: str) -> DataFrame:
     """Every frame of every well-formed bag, completed upload or not; rejected bags are listed."""
     scanned = bags.scan_bags(_landing(spark, base)).select("path", "frame_start", "content")
-    bags.rejected_bags(scanned).write.parquet(scratch_path(spark, "rejected-bags"))
-    return bags.bag_frames(scanned).select("path", "frame_idx", "n_bytes", "sha1")
+    out = scratch_path(spark, "unpacked")
+    rows = _write_and_read(bags.frames_and_rejects(scanned).select("path", "frame_idx", "n_bytes", "sha1", "reason"), f"{out}/rows")
+    rows.filter("reason is not null").select("path", "reason").write.parquet(f"{out}/rejected-bags")
+    return rows.filter("reason is null").drop("reason")
 
 
 def latest_uploads(spark: SparkSession, base: str) -> DataFrame:
@@ -51,21 +53,21 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
 
 
 def ingest_landing_bags(spark: SparkSession, base: str) -> DataFrame:
-    """Frame table of each video's latest completed upload; rejects go to a quarantine table."""
+    """Frame table of each video's latest completed upload; rejects go to a quarantine table.  Every bag is unpacked once."""
     up = read_table(spark, base, "uploads")
-    listing = _landing(spark, base)
     out = scratch_path(spark, "ingest")
-    uploads.ingest_quarantine(up, listing).write.parquet(f"{out}/quarantine")
-    return _write_and_read(uploads.ingest_landing_bags(up, listing), f"{out}/frames")
+    rows = _write_and_read(uploads.ingest_landing_bags(up, _landing(spark, base)), f"{out}/rows")
+    uploads.ingest_quarantine(up, rows).write.parquet(f"{out}/quarantine")
+    return rows.filter("reason is null").drop("path", "reason")
 
 
 def ingest_capture_files(spark: SparkSession, base: str) -> DataFrame:
     """Frames of valid recorded uploads; invalid captures go to a quarantine table."""
     listing = read_table(spark, base, "capture_files")
     out = scratch_path(spark, "captures")
-    captures.rejected_captures(listing).write.parquet(f"{out}/quarantine")
-    frames = captures.capture_frames(listing).select("path", "video_name", "frame_idx", "n_bytes", "sha1")
-    return _write_and_read(frames, f"{out}/frames")
+    rows = _write_and_read(captures.frames_and_rejects(listing).drop("modification_time", "payload"), f"{out}/rows")
+    rows.filter("reason is not null").select("path", "video_name", "reason").write.parquet(f"{out}/quarantine")
+    return rows.filter("reason is null").select("path", "video_name", "frame_idx", "n_bytes", "sha1")
 
 
 def repack_archived_bags(spark: SparkSession, base: str) -> DataFrame:
@@ -143,11 +145,8 @@ def _publish_run(spark: SparkSession, run, cache: DataFrame, videos: DataFrame,
 def plate_frames_from_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Whole service job: latest uploads' bags -> plate frames, cache upsert, frame lists."""
     up = read_table(spark, base, "uploads")
-    listing = _landing(spark, base)
     cache = read_table(spark, base, "verdict_cache")
-    out = scratch_path(spark, "uploads")
-    uploads.ingest_quarantine(up, listing).write.parquet(f"{out}/quarantine")
-    frames = _write_and_read(uploads.ingest_landing_bags(up, listing), f"{out}/frames")
+    frames = ingest_landing_bags(spark, base)
     run = plate_frames(frames, BrightPlateDetector(), cache=cache, detector_id=DETECTOR_ID, video="video_id")
     videos = uploads.latest_uploads(up).select("video_id")
     _publish_run(spark, run, cache, videos, "uploads-publish")
@@ -159,11 +158,13 @@ def plate_frames_from_captures(spark: SparkSession, base: str) -> DataFrame:
     listing = read_table(spark, base, "capture_files")
     cache = read_table(spark, base, "verdict_cache")
     out = scratch_path(spark, "captures")
-    captures.rejected_captures(listing).write.parquet(f"{out}/quarantine")
+    checked = _write_and_read(captures.capture_validity(listing), f"{out}/checked")
+    checked.filter("reason is not null").select("path", "video_name", "reason").write.parquet(f"{out}/quarantine")
     frames = _write_and_read(captures.latest_capture_frames(listing).select("video_id", "frame_idx", "payload"),
                              f"{out}/frames")
     run = plate_frames(frames, BrightPlateDetector(), cache=cache, detector_id=DETECTOR_ID, video="video_id")
-    _publish_run(spark, run, cache, frames.select("video_id"), "captures-publish")
+    videos = checked.filter("reason is null").select(F.col("video_name").alias("video_id"))  # those without frames get an empty list
+    _publish_run(spark, run, cache, videos, "captures-publish")
     return run.result.select("video_id", "frame_idx")
 
 
