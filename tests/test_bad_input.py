@@ -44,3 +44,20 @@ def test_unreadable_frames_have_no_verdict(spark):
         run = plate_frames(frames, BrightPlateDetector(decoder=decoder) if decoder else None)
         assert run.result.count() == run.new_verdicts.count() == n
         run.release()
+
+
+def test_large_bags_leave_in_small_batches():
+    """Made-up bags of many frames: each output batch holds a few MB, whatever the size of a bag or of the input batch."""
+    import pyarrow as pa
+
+    from framesift.functions.arrow import RECORD_BATCH_BYTES, unpacked
+    from framesift.functions.records import pack_bag
+    from framesift.sources import bags
+    payloads = [bytes([k]) * 500_000 for k in range(30)]
+    batch = pa.RecordBatch.from_pydict({"path": ["a", "cut", "b"], "frame_start": [0, 0, 204],
+                                        "content": [pack_bag(payloads), pack_bag(payloads)[:-1], pack_bag(payloads)]})
+    parts = list(unpacked(iter([batch]), ["path"], bags.RECORDS, bags._records))
+    assert max(p.nbytes for p in parts) < RECORD_BATCH_BYTES + 600_000
+    rows = [tuple(r.values()) for p in parts for r in p.to_pylist()]
+    frames = lambda path, start: [(path, start + i, p, None) for i, p in enumerate(payloads)]
+    assert rows == [*frames("a", 0), ("cut", None, None, "ends inside a payload"), *frames("b", 204)]
