@@ -56,6 +56,7 @@ def test_large_bags_leave_in_small_batches():
     payloads = [bytes([k]) * 500_000 for k in range(30)]
     batch = pa.RecordBatch.from_pydict({"path": ["a", "cut", "b"], "frame_start": [0, 0, 204],
                                         "content": [pack_bag(payloads), pack_bag(payloads)[:-1], pack_bag(payloads)]})
+    assert all(type(payload) in (bytes, type(None)) for _, _, payload, _ in bags._records(batch))  # Arrow never frees what a view shows
     parts = list(unpacked(iter([batch]), ["path"], bags.RECORDS, bags._records))
     assert max(p.nbytes for p in parts) < RECORD_BATCH_BYTES + 600_000
     rows = [tuple(r.values()) for p in parts for r in p.to_pylist()]
