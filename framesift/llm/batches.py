@@ -29,6 +29,7 @@ def append_columns(df: DataFrame, compute: Callable[[], Callable[[pa.RecordBatch
         for batch in pieces(batches, piece_bytes) if piece_bytes else batches:
             made = [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in each(batch)]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + made, names=names + new_names)
+        pa.default_memory_pool().release_unused()  # the worker waits for its next task, often for long
 
     return df.mapInArrow(run, StructType([StructField(f.name, f.dataType, True) for f in [*kept, *new]]))
 

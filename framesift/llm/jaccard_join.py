@@ -7,9 +7,10 @@ overlap from above by a bit count; only pairs that pass meet in full and are int
 
 Equal shingle sets count as one from the start.  In a few rounds each text is compared with two
 partners in each tile, one that all its members share and the one before it in an order that puts similar sets
-side by side, and with more members of clusters that have grown large; what that links becomes a cluster, and after that only members that have
-other clusters of similar size in their tile are compared with one another, across clusters.  A large group of
-near copies so costs about one comparison a member, and no link between clusters is lost.
+side by side, and with more members of clusters that have grown large.  Min-hashes first sort out partners that are
+hardly similar, as texts that only share a common line are.  What links becomes a cluster, and after that only
+members that have other clusters of similar size in their tile are compared with one another, across clusters.  A
+large group of near copies so costs about one comparison a member, and no link between clusters is lost.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ ROUNDS = 3
 TRIES = 12  # members of large clusters that a text is compared with in a tile and round
 LARGE_CLUSTER = 10
 HEAD = 8  # first shingles by which two texts know where they meet first
-PIECE_BYTES = 4 << 20  # of texts whose shingles are held at once
+PIECE_BYTES = 1 << 20  # of texts whose shingles are held at once
 ORDER_PARTS = np.random.default_rng(5).integers(1, 1 << 63, 4, np.uint64) | np.uint64(1)
 LANES = 16  # 64-bit words of a signature
 WIDE_LANES, LARGE = 128, 1000  # sets of more shingles fill that one up, so they have a wider one too
@@ -132,6 +133,30 @@ def may_link(percent: int) -> Column:
     return enough(reduce(Column.__add__, (F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(LANES))), percent)
 
 
+def alike(a: str, b: str) -> Column:
+    """Whether two likenesses share a part: one pair in 600 that links doesn't, and few others do."""
+    differing = F.col(a).bitwiseXOR(F.col(b))
+    return reduce(Column.__or__, (F.shiftrightunsigned(differing, 16 * i).bitwiseAND(F.lit(0xFFFF)) == 0 for i in range(len(ORDER_PARTS))))
+
+
+def partners(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``x``, ``y`` of sets of different clusters that meet in a tile and are probably similar, a few for each member.
+
+    ``placed`` has the members of the tiles: ``key, band, set_id, likeness, cluster, large``.
+    """
+    tile = Window.partitionBy("key")
+    chosen = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "cluster", "likeness"))
+    chosen = chosen.over(Window.partitionBy("key", "band") if turn == 0 else tile)
+    turned = F.shiftleft("likeness", 16 * turn).bitwiseOR(F.shiftrightunsigned("likeness", 64 - 16 * turn)) if turn else F.col("likeness")
+    partner = F.struct("set_id", "cluster", "large", "likeness")
+    before = [F.lag(partner, i).over(tile.orderBy(turned, "set_id")) for i in range(1, TRIES + 1 if turn else 2)]
+    pairs = placed.withColumn("one", chosen).withColumn("before", F.array(*before)).select("set_id", "likeness", F.explode(F.expr(
+        "filter(array_append(transform(before, (p, i) -> if(i = 0 or p.large, struct(p.set_id, p.cluster, p.likeness), null)),"
+        " struct(one.set_id, one.cluster, one.likeness)), p -> p.cluster != cluster)")).alias("one"))
+    pairs = pairs.where(alike("likeness", "one.likeness"))
+    return pairs.select(F.least("set_id", "one.set_id").alias("x"), F.greatest("set_id", "one.set_id").alias("y")).distinct()
+
+
 def intersect(percent: int):
     def each(batch: pa.RecordBatch) -> list:
         out = []
@@ -143,6 +168,11 @@ def intersect(percent: int):
     return each
 
 
+def brought(rows: DataFrame) -> DataFrame:
+    """``rows``, broadcast to the texts that they are joined with, or if they are too many for that, shuffled with them."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_SETS else rows
+
+
 def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``n_shingles`` of each row, and as ``first`` the smallest doc_id and text_hash of its component.
 
@@ -178,9 +208,7 @@ def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
         differing = F.expr("aggregate(zip_with(a.wide, b.wide, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
         pairs = saved(pairs.where(F.coalesce(enough(differing, percent), F.lit(True))).select("x", "y"), "pairs")
         wanted = saved(pairs.select(F.explode(F.array("x", "y")).alias("set_id")).distinct().join(sets.drop("row"), "set_id"), "wanted")
-        if wanted.count() <= BROADCAST_SETS:  # else the texts are shuffled to them
-            wanted = F.broadcast(wanted)
-        texts = docs.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["set_id"]).select("set_id", "text")
+        texts = docs.join(brought(wanted), ["doc_id", "text_hash"]).dropDuplicates(["set_id"]).select("set_id", "text")
         both = (pairs.join(texts.withColumnsRenamed({"set_id": "x", "text": "text_x"}), "x")
                 .join(texts.withColumnsRenamed({"set_id": "y", "text": "text_y"}), "y"))
         return saved(append_columns(both, partial(intersect, percent), "linked boolean", ["x", "y"], PIECE_BYTES).where("linked").drop("linked"), "links")
@@ -196,16 +224,7 @@ def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
 
     placed, reach = members.withColumns({"cluster": F.col("set_id"), "large": F.lit(False)}), None
     for turn in range(ROUNDS):
-        chosen = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "cluster"))
-        chosen = chosen.over(Window.partitionBy("key", "band") if turn == 0 else tile)
-        turned = F.shiftleft("likeness", 16 * turn).bitwiseOR(F.shiftrightunsigned("likeness", 64 - 16 * turn)) if turn else F.col("likeness")
-        partner = F.struct("set_id", "cluster", "large")
-        before = [F.lag(partner, i).over(tile.orderBy(turned, "set_id")) for i in range(1, TRIES + 1 if turn else 2)]
-        star = placed.withColumn("one", chosen).withColumn("before", F.array(*before)).select("set_id", F.explode(F.expr(
-            "filter(array_append(transform(before, (p, i) -> if(i = 0 or p.large, struct(p.set_id, p.cluster), null)),"
-            " struct(one.set_id, one.cluster)), p -> p.cluster != cluster)")).alias("one"))
-        star = star.select(F.least("set_id", "one.set_id").alias("x"), F.greatest("set_id", "one.set_id").alias("y")).distinct()
-        star = star.join(a, F.col("x") == F.col("a.set_id")).join(b, F.col("y") == F.col("b.set_id"))
+        star = partners(placed, turn).join(a, F.col("x") == F.col("a.set_id")).join(b, F.col("y") == F.col("b.set_id"))
         reach = smallest_reachable(verified(star.where(may_link(percent)).select("x", "y")), "x", "y", reach)
         clusters = reach.withColumnsRenamed({"node": "set_id", "smallest": "cluster"})
         grown = clusters.groupBy("cluster").count().select("cluster", (F.col("count") >= LARGE_CLUSTER).alias("large"))
@@ -258,7 +277,7 @@ def one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rows = grouped_rows(docs, percent).where("n_shingles > 0 and doc_id is not null").withColumn("stays", F.col("first") == row)
     marked = rows.groupBy("doc_id", F.col("text_hash").alias("text hash"), "stays").count().where("not stays or count > 1")
     marked = saved(marked.drop("count"), "copies")
-    repeated = marked.where("stays").select(key)
-    kept = docs.withColumn("text hash", F.xxhash64("text")).join(marked.where("not stays").select(key), key, "left_anti")
+    repeated, copies = (brought(marked.where(which).select(key)) for which in ("stays", "not stays"))
+    kept = docs.withColumn("text hash", F.xxhash64("text")).join(copies, key, "left_anti")
     once, again = kept.join(repeated, key, "left_anti"), kept.join(repeated, key, "left_semi").dropDuplicates(key)
     return once.unionByName(again).select(*docs.columns)

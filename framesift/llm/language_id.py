@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framesift.llm.batches import append_columns, texts_of
+from framesift.llm.batches import append_columns, pieces, texts_of
 
 ORDER = 4
 DOCS_PER_LANGUAGE = 1500  # expected size of the fitting sample
 SLICE = 1 << 20
+COUNTED_BYTES = 1 << 18  # of texts whose n-grams are held at once, at up to 200 bytes for each byte of text
+JUDGED_BYTES = 4 << 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
 CALIBRATED = 20  # calibration texts that a limit of a language's own takes
 QUANTILE, ROOM, LEAST_LIMIT = 0.9, 8.0, 3.0  # the limit is ROOM times this quantile of the deviations
@@ -133,7 +135,7 @@ def kneser_ney(languages: list[str], counts: pa.Table) -> LanguageModel:
 
 def count_grams(numbers: dict[str, int]):
     def run(batches):
-        for batch in batches:
+        for batch in pieces(batches, COUNTED_BYTES):
             parts = []
             for lang, text in zip(batch.column("lang").to_pylist(), texts_of(batch)):
                 found = grams(characters(text))
@@ -227,7 +229,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = Non
             return [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
         return judge
 
-    return append_columns(docs, each, "lang_pred string, score double, rejected boolean", keep)
+    return append_columns(docs, each, "lang_pred string, score double, rejected boolean", keep, JUDGED_BYTES)
 
 
 def held_out() -> Column:

@@ -4,10 +4,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from framesift.llm.language_id import fit_languages, identify, in_known_languages, predicted_languages
+from framesift.llm.language_id import COUNTED_BYTES, ORDER, count_grams, fit_languages, identify, in_known_languages, predicted_languages
 from framesift.llm.quality import QualityNet, predicted_quality
 
 DATA = os.environ["TEST_DATA_DIR"]
@@ -55,6 +56,16 @@ def test_odd_labels_do_not_switch_rejection_off(spark, odd):
     assert odd == "mislabelled" or not found[3]
 
 
+def test_counts_of_many_texts_come_in_bounded_batches():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3000)) for _ in range(400)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts)})
+    counted = list(count_grams({"en": 0})(iter([batch])))
+    assert max(len(b) for b in counted) <= ORDER * COUNTED_BYTES
+    table = pa.Table.from_batches(counted).to_pandas()
+    assert table[table.n == 1]["count"].sum() == sum(len(t) + 2 for t in texts)
+
+
 def test_quality_of_held_out_documents(spark):
     docs, labels = (spark.read.parquet(f"{DATA}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     found = predicted_quality(docs, labels).where("held_out").join(labels, "doc_id")

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from framesift.llm import jaccard_join
@@ -58,7 +59,9 @@ def test_equals_brute_force(spark, monkeypatch, broadcast):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == expected(docs)
 
 
-def test_one_document_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast", [1_000_000, 0])
+def test_one_document_of_each_group_stays(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(jaccard_join, "BROADCAST_SETS", broadcast)
     docs = cases()
     frame = spark.createDataFrame([(i, t, 1, "x") for i, t in docs], "doc_id long, text string, set_id int, key string")
     kept = one_of_each(frame)
@@ -80,3 +83,14 @@ def test_chain_of_links(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80)], "a long, b long")
     got = dict(map(tuple, smallest_reachable(links, "a", "b").collect()))
     assert got == {**{i: 0 for i in range(41)}, 90: 80, 80: 80}
+
+
+def test_texts_that_only_share_a_line_are_not_compared(spark):
+    rng = random.Random(4)
+    text = lambda: " ".join(str(rng.random()) for _ in range(100)) + " a line that many texts share"
+    first = text()
+    texts = [first] + [f"{first} {i}" for i in range(4)] + [text() for _ in range(200)]
+    rows = [(1, 1, i, jaccard_join.likeness(s), i, False) for i, s in enumerate(jaccard_join.shingle_sets(pa.array(texts)))]
+    placed = spark.createDataFrame(rows, "key long, band int, set_id long, likeness long, cluster long, large boolean")
+    pairs = {tuple(r) for turn in range(jaccard_join.ROUNDS) for r in jaccard_join.partners(placed, turn).collect()}
+    assert {x for pair in pairs for x in pair} >= set(range(5)) and len(pairs) < 60
